@@ -107,6 +107,25 @@ def job_outcomes(judged: DataFrame) -> DataFrame:
     window. key_id is that of the last window's final attempt when ok. last_day
     is to_day, or the day before the first skipped window when one was skipped.
     """
+    return outcome_columns(job_stats(judged))
+
+
+def planned_outcomes(planned_jobs: DataFrame, judged: DataFrame) -> DataFrame:
+    """Outcomes of planned jobs; a job none of whose windows landed fails on window 0."""
+    stats = job_stats(judged).drop("run_date", "n_windows")
+    joined = planned_jobs.select(*JOB_KEY).join(stats, JOB_KEY, "left")
+    return outcome_columns(
+        joined.withColumns(
+            {
+                "n_windows": expected_windows(F.col("from_day"), F.col("to_day"), F.col("timeframe")),
+                "run_date": F.lit(None).cast("date"),
+            }
+        )
+    )
+
+
+def job_stats(judged: DataFrame) -> DataFrame:
+    """Per-job aggregates of the judged final attempts."""
     in_range = F.col("in_range")
     good = in_range & F.col("disposition").isin(KEEP, SKIP)
     agg = judged.groupBy(*JOB_KEY).agg(
@@ -119,7 +138,7 @@ def job_outcomes(judged: DataFrame) -> DataFrame:
         F.max_by("key_id", F.when(in_range, F.col("chunk"))).alias("last_key"),
         F.min(F.when(in_range & (F.col("disposition") == SKIP), F.col("chunk"))).alias("first_skip"),
     )
-    return outcome_columns(agg)
+    return agg
 
 
 def outcome_columns(agg: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Output tables, staging areas and stream checkpoints live under the shared
 folder the cluster names in ``spark.checkpoint.dir``; jobs never fall back to a
-machine-local temporary folder. Each application writes under its own id, and
-each data directory gets its own area, so reruns in one application exercise
-the idempotent paths while separate applications never see each other's state.
+machine-local temporary folder. Each application writes under its own id and
+each run of a job into its own folder.
 """
 
 from __future__ import annotations
@@ -29,11 +28,17 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
-    """Stable folder for one job over one input folder within this application."""
+    """A new folder for one run of a job over one input folder.
+
+    Every call gets its own folder, so a DataFrame returned by an earlier run
+    keeps reading what that run wrote. Callers that maintain a table across
+    runs (a bar store, a progress table) pass its location explicitly.
+    """
     app = spark.sparkContext.applicationId
     parts = [shared_root(spark), "barforge", app, job]
     if data_dir is not None:
         parts.append(hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
+    parts.append(uuid.uuid4().hex[:12])
     return "/".join(parts)
 
 
