@@ -79,3 +79,16 @@ BUILD_BAR_STORE = " UNION ALL ".join(
     f"SELECT * FROM ({_tick_bars(_fixed(w), lab)})"
     for w, lab in [(60_000, "1min"), (300_000, "5min"), (3_600_000, "1h"), (86_400_000, "1d")]
 )
+
+# Live 1-minute bars count only trades with a copy landed before the minute's end plus ten minutes.
+STREAM_TICK_BARS = f"""WITH counted AS (
+  SELECT DISTINCT seq, ticker, ms, price, size FROM ticks
+  WHERE price IS NOT NULL AND size IS NOT NULL
+    AND epoch_us(received_at) < ({_fixed(60_000)} + 660000) * 1000),
+b AS (SELECT *, {_fixed(60_000)} AS bucket FROM counted)
+SELECT ticker, '1min' AS timeframe, bucket AS t,
+  arg_min(price, (ms, seq, price)) AS o, max(price) AS h, min(price) AS l,
+  arg_max(price, (ms, seq, price)) AS c, CAST(sum(size) AS BIGINT) AS v,
+  CASE WHEN sum(size) <> 0 THEN sum(price * size) / sum(size) END AS vw,
+  CAST(count(*) AS BIGINT) AS n
+FROM b GROUP BY ticker, bucket"""

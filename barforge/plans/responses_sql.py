@@ -186,3 +186,41 @@ SELECT CAST(failures AS BIGINT) AS failures,
   coalesce((SELECT string_agg(entry, '; ' ORDER BY rn) FROM fl WHERE rn <= CASE WHEN failures <= 6 THEN 6 ELSE 5 END), '')
     || CASE WHEN failures > 6 THEN ' (+' || (failures - 5) || ' more)' ELSE '' END AS digest
 FROM cnt"""
+
+_LATEST_DAY_BARS = f"""
+okb AS (
+  SELECT d.*, o.run_date, CAST(make_timestamp(d.t * 1000) AS DATE) AS day,
+    row_number() OVER (PARTITION BY d.source, d.asset_class, d.ticker, d.timeframe, d.from_day, d.to_day ORDER BY d.chunk, d.pos) - 1 AS bar_no
+  FROM dec d JOIN outcomes o USING ({_JOB}) JOIN agg a USING ({_JOB})
+  WHERE o.ok AND d.chunk < CAST(ceil((d.to_day - d.from_day + 1) / a.max_days) AS BIGINT)),
+win AS (
+  SELECT source, asset_class, ticker, timeframe, day, max((run_date, to_day, from_day)) AS w
+  FROM okb GROUP BY ALL),
+latest AS (
+  SELECT okb.* FROM okb JOIN win USING (source, asset_class, ticker, timeframe, day)
+  WHERE (okb.run_date, okb.to_day, okb.from_day) = win.w)"""
+
+STREAM_INGEST = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS}
+SELECT source, asset_class, ticker, timeframe, t, o, h, l, c, v, vw, n FROM latest"""
+
+DAILY_BARS_FROM_LOADED = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS},
+b AS (SELECT *, (t - ((t % 86400000) + 86400000) % 86400000) AS bucket FROM latest)
+SELECT source, asset_class, ticker, '1d' AS timeframe, bucket AS t,
+  arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, CAST(sum(v) AS BIGINT) AS v,
+  CASE WHEN sum(CASE WHEN vw IS NOT NULL THEN v END) <> 0
+       THEN sum(CASE WHEN vw IS NOT NULL THEN vw * v END) / sum(CASE WHEN vw IS NOT NULL THEN v END) END AS vw,
+  CAST(sum(n) AS BIGINT) AS n
+FROM b GROUP BY source, asset_class, ticker, bucket"""
+
+STREAM_RUN_METRICS = f"""WITH {_LANDED}, {_JOBS},
+done AS (SELECT {_JOB}, max(fetched_at) AS completed_at FROM r GROUP BY ALL),
+o AS (SELECT outcomes.*, done.completed_at FROM outcomes JOIN done USING ({_JOB})),
+per AS (
+  SELECT run_date, time_bucket(INTERVAL 15 MINUTE, completed_at) AS interval_start,
+    count(*) AS d, count(*) FILTER (WHERE ok) AS s, count(*) FILTER (WHERE NOT ok) AS f,
+    coalesce(sum(bars) FILTER (WHERE ok), 0) AS b
+  FROM o GROUP BY ALL)
+SELECT run_date, interval_start,
+  CAST(sum(d) OVER w AS BIGINT) AS done, CAST(sum(s) OVER w AS BIGINT) AS success,
+  CAST(sum(f) OVER w AS BIGINT) AS failed, CAST(sum(b) OVER w AS BIGINT) AS bars
+FROM per WINDOW w AS (PARTITION BY run_date ORDER BY interval_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
