@@ -20,6 +20,7 @@ from barforge.operators import jobs, progress as prog, reports
 from barforge.operators.bars import distinct_bars
 from barforge.plans import universe
 from barforge.plans.defaults import AS_OF, BACKFILL_YEARS, SOURCE, TIMEFRAME
+from barforge.schemas import BAR_RESPONSES as BAR_RESPONSES_SCHEMA
 from barforge.schemas import BAR_VALUES, PROGRESS
 from barforge.sinks.bar_store import read_store, upsert_bars
 from barforge.sources import responses as rsp
@@ -326,3 +327,22 @@ def advance_progress(spark: SparkSession, data_dir: str, timeframe: str = TIMEFR
     upsert_bars(spark, jobs.assembled_bars(judged).join(ok_jobs, jobs.JOB_KEY, "left_semi").select(*STORED_BAR_COLUMNS), f"{out}/bars")
     current = imported_progress(spark, data_dir, timeframe)
     return write_progress(prog.advance_progress(current, outcomes), f"{out}/progress")
+
+
+def fetch_responses(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, backfill_years: int = BACKFILL_YEARS,
+    timeframe: str = TIMEFRAME, key_ids: tuple[str, ...] = ("key1", "key2", "key3"),
+    transport=None, out: str | None = None,
+) -> DataFrame:
+    """Request every planned window from the vendor and land each attempt.
+
+    ``transport`` performs the HTTP request; without one the offline transport
+    is used, which lands a transport error per attempt.
+    """
+    from barforge.sources import fetch
+
+    out = out or job_dir(spark, "fetch_responses", data_dir)
+    windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe)
+    landed = fetch.fetch_windows(windows, as_of, key_ids, transport or fetch.offline_transport)
+    landed.write.mode("overwrite").partitionBy("run_date").parquet(f"{out}/landed")
+    return spark.read.schema(BAR_RESPONSES_SCHEMA).parquet(f"{out}/landed")

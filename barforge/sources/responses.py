@@ -130,19 +130,78 @@ def parse_envelope(body: Column) -> dict[str, Column]:
     }
 
 
+# The envelope as typed columns. Counts are read as text so that numbers,
+# numeric strings and words can all be told apart by one rule; any other type
+# mismatch (a float t, a string price, a non-object element, a results value
+# that is not an array) lands the raw body in ``_corrupt``.
+ENVELOPE = (
+    "struct<results: array<struct<t: bigint, o: double, h: double, l: double, c: double, "
+    "v: string, vw: double, n: string>>, status: string, next_url: string, _corrupt: string>"
+)
+_TYPED_BARS = "array<struct<t:bigint,o:double,h:double,l:double,c:double,v:bigint,vw:double,n:bigint>>"
+
+
+def count_text(text: Column) -> Column:
+    """A count given as JSON text: absent or null is 0; a decimal number is truncated; else null."""
+    return F.when(text.isNull(), F.lit(0).cast("long")).otherwise(
+        F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double").try_cast("long"))
+    )
+
+
+def _finite(x: Column) -> Column:
+    return x.isNull() | ~(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+
+
+def _typed_element_ok(e: Column) -> Column:
+    ok = e.isNotNull() & count_text(e["v"]).isNotNull() & count_text(e["n"]).isNotNull()
+    for name in PRICE_FIELDS:
+        ok = ok & _finite(e[name])
+    return ok
+
+
+def _decoded(e: Column) -> Column:
+    n = count_text(e["n"])
+    return F.struct(
+        F.coalesce(e["t"], F.lit(0).cast("long")).alias("t"),
+        F.coalesce(e["o"], F.lit(0.0)).alias("o"),
+        F.coalesce(e["h"], F.lit(0.0)).alias("h"),
+        F.coalesce(e["l"], F.lit(0.0)).alias("l"),
+        F.coalesce(e["c"], F.lit(0.0)).alias("c"),
+        count_text(e["v"]).alias("v"),
+        F.when(e["vw"] != 0, e["vw"]).alias("vw"),
+        F.when(n != 0, n).alias("n"),
+    )
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``disposition``, ``reason`` and the typed ``bars`` array; drop the raw body.
 
     ``bars`` holds the decoded results for well-formed 200 bodies (empty when
-    the body has none) and is null otherwise.
+    the body has none) and is null otherwise. Bodies are parsed once, into
+    typed columns, with a corrupt-record column catching type mismatches.
     """
-    env = parse_envelope(F.col("body"))
+    doc = F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    parsed = responses.withColumn("_doc", doc)
+    shape = F.regexp_like(F.col("body"), F.lit(r"^\s*\{")) & F.regexp_like(F.col("body"), F.lit(r"\}\s*$"))
+    results = F.col("_doc.results")
+    well_formed = F.coalesce(
+        shape & F.col("_doc._corrupt").isNull() & (results.isNull() | F.forall(results, _typed_element_ok)),
+        F.lit(False),
+    )
+    # next_url counts only as a string; the rare rows that carry one are checked
+    # on the exact token kind.
+    next_text = F.coalesce(F.col("_doc.next_url"), F.lit(""))
+    truncated = F.when(
+        next_text != "",
+        F.coalesce(F.schema_of_variant(F.variant_get(F.try_parse_json(F.col("body")), "$.next_url", "variant")) == "STRING", F.lit(False)),
+    ).otherwise(F.lit(False))
+    parsed = parsed.withColumns({"_well_formed": well_formed, "_status": F.col("_doc.status"), "_truncated": truncated})
     status = F.col("http_status")
     disposition = (
         F.when(status.isNull() | (status == 429), F.lit(RETRYABLE))
         .when(status != 200, F.lit(FATAL))
         .when(~F.col("_well_formed"), F.lit(RETRYABLE))
-        .when(F.col("_status") == "OK", F.when(F.coalesce(F.col("_next_url"), F.lit("")) != "", F.lit(FATAL)).otherwise(F.lit(KEEP)))
+        .when(F.col("_status") == "OK", F.when(F.col("_truncated"), F.lit(FATAL)).otherwise(F.lit(KEEP)))
         .when(F.col("_status") == "DELAYED", F.lit(SKIP))
         .otherwise(F.lit(FATAL))
     )
@@ -151,24 +210,16 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(status == 429, F.lit("rate limited (HTTP 429)"))
         .when(status != 200, F.concat(F.lit("HTTP "), status.cast("string")))
         .when(~F.col("_well_formed"), F.lit("bad JSON"))
-        .when(F.col("_status") == "OK", F.when(F.coalesce(F.col("_next_url"), F.lit("")) != "", F.lit("truncated: next_url set")))
+        .when(F.col("_status") == "OK", F.when(F.col("_truncated"), F.lit("truncated: next_url set")))
         .when(F.col("_status") == "DELAYED", F.lit("delayed data"))
         .otherwise(F.concat(F.lit("status "), F.coalesce(F.col("_status"), F.lit("missing"))))
     )
-    parsed = responses.withColumns(
-        {
-            "_well_formed": env["well_formed"],
-            "_status": env["status"],
-            "_next_url": env["next_url"],
-            "_items": env["items"],
-        }
-    )
     typed = F.when(
         (status == 200) & F.col("_well_formed"),
-        F.coalesce(F.transform("_items", _typed_bar), F.array().cast("array<struct<t:bigint,o:double,h:double,l:double,c:double,v:bigint,vw:double,n:bigint>>")),
+        F.coalesce(F.transform(results, _decoded), F.array().cast(_TYPED_BARS)),
     )
     return parsed.withColumns({"disposition": disposition, "reason": reason, "bars": typed}).drop(
-        "_well_formed", "_status", "_next_url", "_items", "body", "error"
+        "_doc", "_well_formed", "_status", "_truncated", "body", "error"
     )
 
 
