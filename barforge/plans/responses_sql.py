@@ -48,7 +48,7 @@ _LANDED = f"""
 r AS (SELECT DISTINCT * FROM bar_responses),
 obj AS (
   SELECT r.*,
-    CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' AND http_status = 200 ELSE false END AS is_obj,
+    CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj,
     CASE WHEN coalesce(json_valid(body), false) AND json_type(body, '$.status') = 'VARCHAR' THEN json_extract_string(body, '$.status') END AS st,
     CASE WHEN coalesce(json_valid(body), false) AND json_type(body, '$.next_url') = 'VARCHAR' THEN json_extract_string(body, '$.next_url') END AS nu
   FROM r),
