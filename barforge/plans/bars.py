@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
 from barforge.functions.timebuckets import utc_date
+from barforge.functions.timeframes import Timeframe
 from barforge.operators import bars as ops
 from barforge.schemas import BAR_VALUES, MINUTE_BARS, STORED_BAR
 from barforge.sinks import files
@@ -71,8 +72,12 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_bar_layers(ticks: DataFrame) -> DataFrame:
-    """1-minute bars plus the 5-minute, hourly and daily bars rolled up from them."""
-    minute = ops.bars_from_trades(ops.trades(ticks), "1min", keep_pv=True)
+    """1-minute bars plus the 5-minute, hourly and daily bars rolled up from them.
+
+    The 1-minute layer is checkpointed (written to the checkpoint folder) so the
+    trades are deduplicated and aggregated once for all four layers.
+    """
+    minute = ops.bars_from_trades(ops.trades(ticks), "1min", keep_pv=True).checkpoint()
     layers = [minute] + [ops.rollup_tick_bars(minute, tf) for tf in ROLLUP_TIMEFRAMES]
     return reduce(DataFrame.unionByName, [layer.select(*TICK_BAR_COLUMNS) for layer in layers])
 
@@ -102,8 +107,25 @@ def distinct_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolled_minute_bars(spark: SparkSession, data_dir: str, timeframes: list[str]) -> DataFrame:
-    minute = distinct_minute_bars(spark, data_dir)
-    rolled = [ops.rollup_bars(minute, tf).select(*STORED_BAR_COLUMNS) for tf in timeframes]
+    """Stored 1-minute bars rolled up to each timeframe (copies removed first).
+
+    Timeframes within a day share one shuffle: the bars are hash-partitioned by
+    instrument-day once, and deduplication and every rollup group on keys that
+    include the day. An instrument-day holds at most 1,440 minute bars, so no
+    group grows with the table. Weeks and months group across days and use
+    partial aggregation instead.
+    """
+    minute = read_table(spark, data_dir, "minute_bars")
+    within_day = [tf for tf in timeframes if Timeframe.parse(tf).width_ms and Timeframe.parse(tf).width_ms <= 86_400_000]
+    rolled = []
+    if within_day:
+        keys = [*ops.INSTRUMENT, "day"]
+        by_day = minute.withColumn("day", utc_date(F.col("t"))).repartition(*keys).dropDuplicates([*keys, "t"])
+        rolled += [ops.rollup_bars(by_day, tf, keys=keys).select(*STORED_BAR_COLUMNS) for tf in within_day]
+    others = [tf for tf in timeframes if tf not in within_day]
+    if others:
+        deduped = ops.distinct_bars(minute)
+        rolled += [ops.rollup_bars(deduped, tf).select(*STORED_BAR_COLUMNS) for tf in others]
     return reduce(DataFrame.unionByName, rolled)
 
 

@@ -79,6 +79,12 @@ def resolve_targets(spark: SparkSession, data_dir: str, out: str | None = None)
     """Load targets of the configured universe; writes the targets and the invalid symbols removed."""
     out = out or job_dir(spark, "targets", data_dir)
     found, invalid = targets(spark, data_dir)
-    invalid.write.mode("overwrite").parquet(f"{out}/invalid_symbols")
-    found.write.mode("overwrite").parquet(f"{out}/targets")
-    return spark.read.schema("source string, asset_class string, ticker string").parquet(f"{out}/targets")
+    # Targets and the invalid symbols removed are written in one pass, as two
+    # partitions of one table.
+    both = found.withColumn("kind", F.lit("target")).unionByName(
+        invalid.select(F.lit(SOURCE).alias("source"), "asset_class", "ticker", F.lit("invalid_symbol").alias("kind"))
+    )
+    both.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/universe")
+    return spark.read.schema("source string, asset_class string, ticker string, kind string").parquet(
+        f"{out}/universe"
+    ).where(F.col("kind") == "target").drop("kind")
