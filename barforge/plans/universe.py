@@ -45,7 +45,7 @@ def extract_wiki_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active symbols of each market from the landed reference listings."""
+    """Active symbols of each market from the landed ticker listings."""
     return pg.active_listings(_pages(spark, data_dir)).select("market", "status", "symbol")
 
 

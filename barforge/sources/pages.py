@@ -27,7 +27,7 @@ WIKI_TABLE_GROUPS = ("nasdaq100",)
 # Index groups and the ETF whose holdings stand in for them.
 GROUP_ETFS = {"sp500": "SPY", "nasdaq100": "QQQ", "dji": "DIA", "russell2000": "IWM"}
 
-# Reference-listing market of each asset class; unknown classes list as stocks.
+# Ticker-listing market of each asset class; unknown classes list as stocks.
 CLASS_MARKETS = {"crypto": "crypto", "forex": "fx", "indices": "indices"}
 
 
