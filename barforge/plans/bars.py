@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from barforge.functions.timebuckets import utc_date
 from barforge.functions.timeframes import Timeframe
@@ -92,14 +92,8 @@ def build_bar_store(spark: SparkSession, data_dir: str, store: str | None = None
     store = store or job_dir(spark, "tick_bar_store", data_dir)
     layers = tick_bar_layers(read_table(spark, data_dir, "ticks"))
     overwrite_days(layers.withColumn("day", utc_date(F.col("t"))), store, ["timeframe", "day"])
-    schema = STORED_BAR
-    return (
-        spark.read.schema(
-            ",".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name not in ("source", "asset_class"))
-        )
-        .parquet(store)
-        .select(*TICK_BAR_COLUMNS)
-    )
+    schema = StructType([f for f in STORED_BAR.fields if f.name not in ("source", "asset_class")])
+    return spark.read.schema(schema).parquet(store).select(*TICK_BAR_COLUMNS)
 
 
 def distinct_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +174,6 @@ def write_bars_json(spark: SparkSession, data_dir: str, out: str | None = None)
     out = out or job_dir(spark, "minute_bar_json", data_dir)
     minute = distinct_minute_bars(spark, data_dir).withColumn("day", utc_date(F.col("t")))
     files.write_json_arrays(minute, out, _DAY_FILE_KEYS)
-    bar_schema = MINUTE_BARS.__class__([f for f in MINUTE_BARS.fields if f.name in BAR_VALUES])
+    bar_schema = StructType([f for f in MINUTE_BARS.fields if f.name in BAR_VALUES])
     back = files.read_json_arrays(spark, out, bar_schema, _DAY_FILE_KEY_SCHEMA)
     return back.select(*_DAY_FILE_KEYS, *BAR_VALUES)
