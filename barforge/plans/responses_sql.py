@@ -5,6 +5,12 @@ Written independently of the Spark code: DuckDB's own JSON functions
 VARIANT-based decoding against a second JSON reader.
 """
 
+def _rollup_hourly() -> str:
+    from barforge.plans.bars_sql import _fixed, _rollup
+
+    return _rollup(_fixed(3_600_000, "t"), "1h")
+
+
 _NUM_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -224,3 +230,17 @@ SELECT run_date, interval_start,
   CAST(sum(d) OVER w AS BIGINT) AS done, CAST(sum(s) OVER w AS BIGINT) AS success,
   CAST(sum(f) OVER w AS BIGINT) AS failed, CAST(sum(b) OVER w AS BIGINT) AS bars
 FROM per WINDOW w AS (PARTITION BY run_date ORDER BY interval_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+# The hourly store rolled up from 1-minute bars, with every instrument-day that
+# the 2025-12-31 run's successful jobs loaded replaced by those jobs' bars.
+UPSERT_BAR_STORE = f"""WITH store AS ({_rollup_hourly()}), {_LANDED}, {_DECODED}, {_JOBS},
+newb AS (
+  SELECT d.source, d.asset_class, d.ticker, d.timeframe, d.t, d.o, d.h, d.l, d.c, d.v, d.vw, d.n
+  FROM dec d JOIN outcomes o USING ({_JOB}) JOIN agg a USING ({_JOB})
+  WHERE o.ok AND o.run_date = {_LAST_RUN}
+    AND d.chunk < CAST(ceil((d.to_day - d.from_day + 1) / a.max_days) AS BIGINT)),
+nd AS (SELECT DISTINCT source, asset_class, ticker, timeframe, (t - ((t % 86400000) + 86400000) % 86400000) AS dstart FROM newb)
+SELECT s.* FROM store s
+WHERE NOT EXISTS (SELECT 1 FROM nd WHERE nd.source = s.source AND nd.asset_class = s.asset_class AND nd.ticker = s.ticker
+  AND nd.timeframe = s.timeframe AND nd.dstart = (s.t - ((s.t % 86400000) + 86400000) % 86400000))
+UNION ALL SELECT * FROM newb"""
