@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Encoded words and checked token pairs that a process keeps at most.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def tokenizer_file(path: str | None = None, name: str = WORD_TOKENIZER) -> str:
@@ -115,28 +115,32 @@ class Encoder:
     def transduce(self, symbols: str) -> Iterator[str]:
         """Tokens of one word, each as soon as it is stable.
 
-        ``last`` has, for each position since the last stable one, the token
-        that ends there and where that token begins.
+        ``last`` has the token that ends at a position, and where that token
+        begins, for the positions since the last stable one that were needed.
         """
         size, stable, reach = len(symbols), 0, self.lookahead
         known, fits = self.ids, self.fits
         last: dict[int, tuple[str, int]] = {0: ("", 0)}
-        for at in range(1, size + 1):
+
+        def ending(at: int) -> tuple[str, int]:
             end = self.end if at == size else ""
             for start in range(max(stable, at - reach), at):
                 token = symbols[start:at] + end
-                if token in known and start in last and fits[last[start][0], token]:
+                if token in known and fits[(last.get(start) or ending(start))[0], token]:
                     last[at] = token, start
-                    break
-            if len(last) > 4 * reach:
-                open_ends = {k for k in last if k > at - reach}
-                while len(open_ends) > 1:
-                    latest = max(open_ends)
-                    open_ends.remove(latest)
-                    open_ends.add(last[latest][1])
-                before, stable = stable, open_ends.pop()
-                yield from self._back(last, stable, before)
-                last = {k: v for k, v in last.items() if k >= stable}
+                    return last[at]
+            raise ValueError(f"no token ends at {at} in {symbols!r}")
+
+        for at in range(3 * reach, size, 3 * reach):
+            open_ends = set(range(at - reach + 1, at + 1))
+            while len(open_ends) > 1:
+                latest = max(open_ends)
+                open_ends.remove(latest)
+                open_ends.add((last.get(latest) or ending(latest))[1])
+            before, stable = stable, open_ends.pop()
+            yield from self._back(last, stable, before)
+            last = {k: v for k, v in last.items() if k >= stable}
+        ending(size)
         yield from self._back(last, size, stable)
 
     @staticmethod
