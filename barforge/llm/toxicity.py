@@ -32,19 +32,29 @@ def words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def logistic(features: np.ndarray, target: np.ndarray, penalty: float = 0.3, passes: int = 25) -> np.ndarray:
+def logistic(
+    features: list[np.ndarray], target: np.ndarray, rows: np.ndarray, penalty: float = 0.3, passes: int = 25
+) -> np.ndarray:
     """Weights of a ridge logistic regression; the last one is the constant (Newton's method).
 
-    A category without any example is never predicted.
+    ``features`` are matrices side by side, of which the numbered ``rows`` are
+    used, a block at a time. A category without any example is never predicted.
     """
-    if not target.any():
-        return np.r_[np.zeros(features.shape[1]), -30.0]
-    x = np.column_stack([features, np.ones(len(features))])
-    ridge = np.diag([*[penalty] * features.shape[1], 1e-3])
-    weights = np.zeros(x.shape[1])
+    width = sum(f.shape[1] for f in features) + 1
+    weights = np.zeros(width)
+    if not target[rows].any():
+        weights[-1] = -30.0
+        return weights
+    ridge = np.diag([*[penalty] * (width - 1), 1e-3])
     for _ in range(passes):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + ridge, x.T @ (target - p) - ridge @ weights)
+        curve, slope = ridge.copy(), -ridge @ weights
+        for start in range(0, len(rows), 2_000):
+            at = rows[start : start + 2_000]
+            x = np.column_stack([*[f[at] for f in features], np.ones(len(at))])
+            p = probability(x[:, :-1], weights)
+            curve += (x.T * (p * (1 - p))) @ x
+            slope += x.T @ (target[at] - p)
+        step = np.linalg.solve(curve, slope)
         weights += step
         if np.abs(step).max() < 1e-4:
             break
@@ -114,18 +124,19 @@ def fit(labelled: DataFrame, categories: list[str], limit: int = LABELLED) -> Ch
 
     rows = sample.select(present("text").alias("words"), F.xxhash64("text").alias("fold"), *categories).toPandas()
     rows = rows.sort_values("fold")
-    features = np.zeros((len(rows), len(chain.words)))
+    found = np.zeros((len(rows), len(chain.words)), dtype=np.uint8)
     for i, at in enumerate(rows["words"]):
-        features[i, at] = 1
+        found[i, at] = 1
+    features, every = [found], np.arange(len(rows))
     fold = (rows["fold"] % FOLDS).to_numpy()
     for category in categories:
         target = rows[category].to_numpy(dtype=float)
-        chain.weights.append(logistic(features, target))
-        unseen = np.zeros(len(rows))
+        chain.weights.append(logistic(features, target, every))
+        unseen = np.zeros((len(rows), 1))
         for k in range(FOLDS):
-            if (fold == k).any():
-                unseen[fold == k] = probability(features[fold == k], logistic(features[fold != k], target[fold != k]))
-        features = np.column_stack([features, unseen])
+            weights, out = logistic(features, target, every[fold != k]), every[fold == k]
+            unseen[out, 0] = probability(np.column_stack([f[out] for f in features]), weights)
+        features = [*features, unseen]
     return chain
 
 
