@@ -33,7 +33,12 @@ def words(text: str | None) -> set[str]:
 
 
 def logistic(
-    features: list[np.ndarray], target: np.ndarray, rows: np.ndarray, penalty: float = 0.3, passes: int = 25
+    features: list[np.ndarray],
+    target: np.ndarray,
+    rows: np.ndarray,
+    start_from: np.ndarray | None = None,
+    penalty: float = 0.3,
+    passes: int = 25,
 ) -> np.ndarray:
     """Weights of a ridge logistic regression; the last one is the constant (Newton's method).
 
@@ -41,22 +46,21 @@ def logistic(
     used, a block at a time. A category without any example is never predicted.
     """
     width = sum(f.shape[1] for f in features) + 1
-    weights = np.zeros(width)
+    weights = np.zeros(width) if start_from is None else start_from.copy()
     if not target[rows].any():
-        weights[-1] = -30.0
-        return weights
+        return np.r_[np.zeros(width - 1), -30.0]
     ridge = np.diag([*[penalty] * (width - 1), 1e-3])
     for _ in range(passes):
         curve, slope = ridge.copy(), -ridge @ weights
         for start in range(0, len(rows), 2_000):
             at = rows[start : start + 2_000]
-            x = np.column_stack([*[f[at] for f in features], np.ones(len(at))])
-            p = probability(x[:, :-1], weights)
+            x = np.column_stack([*[f[at] for f in features], np.ones(len(at))]).astype(np.float32)
+            p = probability(x[:, :-1], weights).astype(np.float32)
             curve += (x.T * (p * (1 - p))) @ x
             slope += x.T @ (target[at] - p)
         step = np.linalg.solve(curve, slope)
         weights += step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-2:
             break
     return weights
 
@@ -134,7 +138,7 @@ def fit(labelled: DataFrame, categories: list[str], limit: int = LABELLED) -> Ch
         chain.weights.append(logistic(features, target, every))
         unseen = np.zeros((len(rows), 1))
         for k in range(FOLDS):
-            weights, out = logistic(features, target, every[fold != k]), every[fold == k]
+            weights, out = logistic(features, target, every[fold != k], chain.weights[-1]), every[fold == k]
             unseen[out, 0] = probability(np.column_stack([f[out] for f in features]), weights)
         features = [*features, unseen]
     return chain
