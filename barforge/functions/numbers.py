@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 # A decimal number written as a JSON string: optional sign, digits with an
 # optional fraction, optional exponent; no spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def double_to_long(value: Column) -> Column:
-    """Truncate a double toward zero; null for NaN, infinities or values outside 64 bits."""
-    return value.try_cast("long")
+    """Truncate a double toward zero; null for NaN, infinities or values outside 64 bits.
+
+    The greatest long is no double: the next one up, 2^63, must not pass for it.
+    """
+    return F.when((value >= F.lit(-(2.0**63))) & (value < F.lit(2.0**63)), value.try_cast("long"))
 
 
 def plain_decimal(value: Column) -> Column:

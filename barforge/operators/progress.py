@@ -116,7 +116,7 @@ def entries_for_targets(targets: DataFrame, progress: DataFrame) -> DataFrame:
 def seed_progress(targets: DataFrame, progress: DataFrame, as_of: date, backfill_years: int, timeframe: str) -> DataFrame:
     """Entries for targets with neither a full nor a legacy entry: the day before the backfill start."""
     seed_day = backfill_start(as_of, backfill_years) - timedelta(days=1)
-    bare = entries_for_targets(targets, progress).where(F.col("origin").isNull())
+    bare = entries_for_targets(targets, progress.where(F.col("timeframe") == timeframe)).where(F.col("origin").isNull())
     return bare.select(*TARGET_KEY, F.lit(timeframe).alias("timeframe"), F.lit(seed_day).alias("last_day"))
 
 
@@ -128,7 +128,7 @@ def pending_ranges(targets: DataFrame, progress: DataFrame, as_of: date, backfil
     """
     start = backfill_start(as_of, backfill_years)
     yesterday = as_of - timedelta(days=1)
-    known = entries_for_targets(targets, progress)
+    known = entries_for_targets(targets, progress.where(F.col("timeframe") == timeframe))
     ranges = known.select(
         *TARGET_KEY,
         F.lit(timeframe).alias("timeframe"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barforge.operators import progress as prog
 from barforge.plans.defaults import TIMEFRAME
@@ -39,15 +38,5 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live 1-minute bars from the trade stream; trades more than ten minutes late are set aside."""
     out = job_dir(spark, "stream_tick_bars", data_dir)
-    path = table_path(data_dir, "ticks")
-    bars_q, late_q = ts.start_tick_streams(spark, path, out)
-    bars_q.awaitTermination()
-    late_q.awaitTermination()
-    for q in (bars_q, late_q):
-        if q.exception() is not None:
-            raise q.exception()
-    cols = ["ticker", "timeframe", "t", "o", "h", "l", "c", "v", "vw", "n"]
-    finished = spark.read.parquet(f"{out}/bars").select(*cols)
-    still_open = ts.open_minutes(spark, path, ts.watermark_ms(bars_q)).select(*cols)
-    still_open.write.mode("overwrite").parquet(f"{out}/open_bars")
-    return finished.unionByName(spark.read.parquet(f"{out}/open_bars"))
+    ts.run_tick_stream(spark, table_path(data_dir, "ticks"), out)
+    return spark.read.parquet(f"{out}/bars").select("ticker", "timeframe", "t", "o", "h", "l", "c", "v", "vw", "n")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.numbers import DECIMAL_TEXT
+from barforge.functions.numbers import DECIMAL_TEXT, double_to_long
 
 KEEP, SKIP, RETRYABLE, FATAL = "keep", "skip", "retryable", "fatal"
 
@@ -60,7 +60,7 @@ def count_value(e: Column, name: str) -> Column:
         F.when(kind == "number", F.try_variant_get(value, "$", "double"))
         .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     )
-    return F.when(kind.isin("absent", "null"), F.lit(0).cast("long")).otherwise(as_double.try_cast("long"))
+    return F.when(kind.isin("absent", "null"), F.lit(0).cast("long")).otherwise(double_to_long(as_double))
 
 
 def _number_ok(e: Column, name: str) -> Column:
@@ -107,12 +107,22 @@ def _string_field(doc: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
+def one_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Parsers stop after the first value; put in brackets, a second one breaks the array.
+    """
+    braces = F.regexp_like(body, F.lit(r"^\s*\{")) & F.regexp_like(body, F.lit(r"\}\s*$"))
+    several = F.regexp_like(body, F.lit(r"\}\s*[,{]")) & ~F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False)
+    )
+    return braces & ~several
+
+
 def parse_envelope(body: Column) -> dict[str, Column]:
     """Columns describing one response body: shape checks, status, next_url and elements."""
     doc = F.try_parse_json(body)
-    # The VARIANT parser accepts trailing text after the first value; a JSON
-    # object body must end with its closing brace.
-    is_object = F.schema_of_variant(doc).startswith("OBJECT") & F.regexp_like(body, F.lit(r"\}\s*$"))
+    is_object = F.schema_of_variant(doc).startswith("OBJECT") & one_object(body)
     results = F.variant_get(doc, "$.results", "variant")
     results_kind = F.schema_of_variant(results)
     items = F.try_variant_get(doc, "$.results", "array<variant>")
@@ -144,7 +154,7 @@ _TYPED_BARS = "array<struct<t:bigint,o:double,h:double,l:double,c:double,v:bigin
 def count_text(text: Column) -> Column:
     """A count given as JSON text: absent or null is 0; a decimal number is truncated; else null."""
     return F.when(text.isNull(), F.lit(0).cast("long")).otherwise(
-        F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double").try_cast("long"))
+        F.when(text.rlike(DECIMAL_TEXT), double_to_long(text.try_cast("double")))
     )
 
 
@@ -182,7 +192,7 @@ def classify(responses: DataFrame) -> DataFrame:
     """
     doc = F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     parsed = responses.withColumn("_doc", doc)
-    shape = F.regexp_like(F.col("body"), F.lit(r"^\s*\{")) & F.regexp_like(F.col("body"), F.lit(r"\}\s*$"))
+    shape = one_object(F.col("body"))
     results = F.col("_doc.results")
     well_formed = F.coalesce(
         shape & F.col("_doc._corrupt").isNull() & (results.isNull() | F.forall(results, _typed_element_ok)),

@@ -1,109 +1,79 @@
 """Live 1-minute bars from the trade stream, with a ten-minute allowance for late trades.
 
 A trade counts for its minute only if some copy of it lands before the minute
-ends plus ten minutes. The rule depends only on each row's own times, so the
-result never depends on how the input is cut into micro-batches. Copies that
-land later go to a late-trades table instead and never change a bar.
-
-The stream deduplicates copies and aggregates per (ticker, minute) with a
-watermark on the minute start, so state for a minute is dropped once no
-on-time copy can still arrive (rows land in landing order, and a trade never
-lands before it happens). Finished minutes are appended to the bar table.
-Minutes still open when the available input runs out are computed from the
-same on-time trades by ``open_minutes``, so the bar table plus the open
-minutes hold every bar.
+ends plus ten minutes. The rule depends only on each row's own times. Files of
+one hour may be read in any order and in different batches, so no watermark
+decides about trades: each batch stores its trades by hour, and the bars of
+the hours that it brings on-time trades for are rebuilt from all stored trades
+and replaced. The result never depends on how the input is cut into batches,
+and a batch that is repeated after a stop overwrites its own rows.
+
+Trades without any on-time copy go to a late-trades table, once each.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.timebuckets import bucket_start, utc_date
-from barforge.operators.bars import LATE_AFTER_MS, TRADE_KEY
+from barforge.functions.timebuckets import bucket_start
+from barforge.operators.bars import LATE_AFTER_MS, TRADE_KEY, bars_from_trades, late_trades, trades
 from barforge.schemas import TICKS
 from barforge.sources.tables import stream_parquet
 
-ALLOWED_LATENESS = "11 minutes"  # the minute itself plus ten minutes
+_STORED = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in TICKS)}, batch long, on_time boolean, hour long"
 
 
 def _tagged(ticks: DataFrame) -> DataFrame:
     minute = bucket_start(F.col("ms"), "1min")
-    priced = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull())
-    return priced.withColumns(
+    return ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull()).withColumns(
         {
-            "minute_ts": F.timestamp_millis(minute),
             "on_time": F.unix_micros("received_at") < (minute + F.lit(LATE_AFTER_MS)) * 1000,
+            "hour": bucket_start(F.col("ms"), "1h"),
         }
     )
 
 
-def _bars(trades: DataFrame) -> DataFrame:
-    order = F.struct("ms", "seq", "price")
-    agg = trades.groupBy("ticker", "minute_ts").agg(
-        F.min_by("price", order).alias("o"),
-        F.max("price").alias("h"),
-        F.min("price").alias("l"),
-        F.max_by("price", order).alias("c"),
-        F.sum("size").alias("v"),
-        F.sum(F.col("price") * F.col("size")).alias("pv"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    t = F.unix_millis("minute_ts")
-    return agg.select(
-        "ticker", F.lit("1min").alias("timeframe"), t.alias("t"), "o", "h", "l", "c", "v",
-        F.when(F.col("v") != 0, F.col("pv") / F.col("v")).alias("vw"), "n", utc_date(t).alias("day"),
-    )
-
-
-def start_tick_streams(spark: SparkSession, ticks_path: str, out: str, max_files_per_trigger: int | None = None):
-    """Start the bar stream and the late-trades stream; both stop when the input is consumed."""
+def stored_trades(spark: SparkSession, out: str) -> DataFrame:
+    """Copies of trades that the stream has read, partitioned by batch, timeliness and hour."""
+    return spark.read.schema(_STORED).parquet(f"{out}/trades")
+
+
+def _add_batch(ticks: DataFrame, batch: int, out: str) -> None:
+    spark = ticks.sparkSession
+    tagged = _tagged(ticks).hint("rebalance", "on_time", "hour")
+    tagged.write.mode("overwrite").partitionBy("on_time", "hour").parquet(f"{out}/trades/batch={batch}")
+    on_time = stored_trades(spark, out).where("on_time")
+    # At most one number for each hour that the batch has trades of.
+    hours = [r["hour"] for r in on_time.where(F.col("batch") == batch).select("hour").distinct().collect()]
+    if hours:
+        touched = on_time.where(F.col("hour").isin(hours)).select(*TICKS.fieldNames())
+        bars = bars_from_trades(trades(touched), "1min").withColumn("hour", bucket_start(F.col("t"), "1h"))
+        (
+            bars.hint("rebalance", "hour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour")
+            .parquet(f"{out}/bars")
+        )
+
+
+def run_tick_stream(spark: SparkSession, ticks_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
+    """Read the trades that have landed since the last run; keep ``out/bars`` and ``out/late`` current."""
     out = out.rstrip("/")
     reader = spark.readStream.schema(TICKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    tagged = _tagged(stream_parquet(reader, ticks_path))
-    on_time = (
-        tagged.where("on_time")
-        .withWatermark("minute_ts", ALLOWED_LATENESS)
-        .dropDuplicates([*TRADE_KEY, "minute_ts"])
-    )
-    bars = (
-        _bars(on_time)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("day")
-        .option("path", f"{out}/bars")
-        .option("checkpointLocation", f"{out}/_checkpoint/bars")
+    query = (
+        stream_parquet(reader, ticks_path)
+        .writeStream.foreachBatch(lambda ticks, batch: _add_batch(ticks, batch, out))
+        .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    late = (
-        tagged.where(~F.col("on_time"))
-        .select(*TICKS.fieldNames())
-        .writeStream.format("parquet")
-        .option("path", f"{out}/late")
-        .option("checkpointLocation", f"{out}/_checkpoint/late")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return bars, late
-
-
-def watermark_ms(query) -> int | None:
-    """The bar stream's event-time watermark after its last batch, in epoch ms."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return int(datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp() * 1000)
-
-
-def open_minutes(spark: SparkSession, ticks_path: str, after_ms: int | None) -> DataFrame:
-    """Bars of minutes the stream has not finished yet (minute start after the watermark)."""
-    tagged = _tagged(spark.read.schema(TICKS).parquet(ticks_path)).where("on_time")
-    if after_ms is not None:
-        tagged = tagged.where(F.unix_millis("minute_ts") > F.lit(after_ms))
-    return _bars(tagged.dropDuplicates([*TRADE_KEY, "minute_ts"]))
+    query.awaitTermination()
+    stored = stored_trades(spark, out)
+    # Days of late copies are few; the hour lets the join read only those hours of on-time trades.
+    key = [*TRADE_KEY, "hour"]
+    late = stored.where("not on_time").join(stored.where("on_time").select(*key), key, "left_anti")
+    late_trades(late.select(*TICKS.fieldNames())).write.mode("overwrite").parquet(f"{out}/late")

@@ -106,20 +106,27 @@ def test_tick_stream_resumes_and_equals_batch(spark, out_dir):
 
     part1 = [tick(1, T0 + 1_000, 500), tick(2, T0 + 61_000, 500), tick(2, T0 + 61_000, 900_000), tick(3, T0 + 5_000, 700_000)]
     part2 = [tick(4, T0 + 121_000, 100), tick(5, T0 + 1_800_000, 100), tick(6, T0 + 62_000, 2_000_000)]
-    landing = f"{out_dir}/ticks"
-    spark.createDataFrame(part1, TICKS).coalesce(1).write.mode("append").parquet(landing)
-    out = f"{out_dir}/tick_stream"
-    for more in (None, part2):
-        if more:
-            spark.createDataFrame(more, TICKS).coalesce(1).write.mode("append").parquet(landing)
-        bars_q, late_q = ts.start_tick_streams(spark, landing, out)
-        bars_q.awaitTermination()
-        late_q.awaitTermination()
-    finished = spark.read.parquet(f"{out}/bars").select("ticker", "t", "o", "v", "n")
-    still_open = ts.open_minutes(spark, landing, ts.watermark_ms(bars_q)).select("ticker", "t", "o", "v", "n")
-    got = sorted(tuple(r) for r in finished.unionByName(still_open).collect())
-    counted = bar_ops.on_time_ticks(spark.createDataFrame(part1 + part2, TICKS))
-    want = sorted(tuple(r) for r in bar_ops.bars_from_trades(bar_ops.trades(counted), "1min").select("ticker", "t", "o", "v", "n").collect())
-    assert got == want
-    late = sorted(r.seq for r in spark.read.parquet(f"{out}/late").collect())
-    assert late == [2, 3, 6]
+    part3 = [tick(7, T0 + 1_801_000, 900_000), tick(7, T0 + 1_801_000, 950_000), tick(3, T0 + 5_000, 800_000)]
+    _compare_tick_stream(spark, out_dir, [part1, part2, part3], per_batch=None)
+
+
+def test_tick_stream_reads_files_of_one_hour_in_any_order(spark, out_dir):
+    def file(ticker):
+        landed = [datetime.fromtimestamp((T0 + m * 60_000 + 900) / 1000, tz=timezone.utc) for m in range(60)]
+        return [(m, ticker, T0 + m * 60_000, 5.0 + m, 1, landed[m]) for m in range(60)]
+
+    _compare_tick_stream(spark, out_dir, [file("AAA") , file("BBB"), file("CCC"), file("DDD")], per_batch=1)
+
+
+def _compare_tick_stream(spark, out_dir, parts, per_batch):
+    """Land the parts in two runs with a stop in between; compare with the batch operators."""
+    landing, out = f"{out_dir}/ticks", f"{out_dir}/tick_stream"
+    for run in (parts[:1], parts[1:]):
+        for part in run:
+            spark.createDataFrame(part, TICKS).coalesce(1).write.mode("append").parquet(landing)
+        ts.run_tick_stream(spark, landing, out, max_files_per_trigger=per_batch)
+    everything = spark.createDataFrame(sum(parts, []), TICKS)
+    want = bar_ops.bars_from_trades(bar_ops.trades(bar_ops.on_time_ticks(everything)), "1min")
+    columns = ["ticker", "t", "o", "h", "l", "c", "v", "n"]
+    assert sorted(spark.read.parquet(f"{out}/bars").select(columns).collect()) == sorted(want.select(columns).collect())
+    assert sorted(spark.read.parquet(f"{out}/late").collect()) == sorted(bar_ops.late_trades(everything).collect())
