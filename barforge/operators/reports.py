@@ -38,9 +38,12 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     """Totals, bars per instrument and bars per API key (successful jobs only), in one pass.
 
     GROUPING SETS computes the three levels from one scan; failed jobs carry no
-    key, so levels are told apart by grouping_id rather than by null keys.
+    key, so levels are told apart by grouping_id rather than by null keys. A
+    blank row, which counts as no job, gives a run without jobs its total of zero.
     """
-    grouped = outcomes.groupingSets([[], ["asset_class", "ticker"], ["key_id"]], "asset_class", "ticker", "key_id").agg(
+    used = outcomes.select("asset_class", "ticker", "key_id", "ok", "bars")
+    blank = outcomes.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in used.schema])
+    grouped = used.union(blank).groupingSets([[], ["asset_class", "ticker"], ["key_id"]], "asset_class", "ticker", "key_id").agg(
         F.grouping_id().alias("gid"),
         F.sum(F.when(F.col("ok"), F.col("bars")).otherwise(F.lit(0))).cast("long").alias("bars"),
         F.count_if(F.col("ok")).cast("long").alias("ok_jobs"),

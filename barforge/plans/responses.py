@@ -30,24 +30,26 @@ def classify_responses(spark: SparkSession, data_dir: str, quarantine: str | Non
     """Disposition of every landed response and whether it is its window's final attempt.
 
     Responses that are not kept are written to a quarantine table with their
-    disposition and reason.
+    disposition, reason, body and error.
     """
     quarantine = quarantine or job_dir(spark, "response_quarantine", data_dir)
     unique = ranked_responses(spark, data_dir).where(F.col("unique_row"))
     result = unique.select("response_id", "disposition", "final", "reason", "run_date", "key_id", *jobs.WINDOW_KEY)
-    result.where(F.col("disposition") != rsp.KEEP).write.mode("overwrite").partitionBy("run_date").parquet(quarantine)
+    texts = read_table(spark, data_dir, "bar_responses").select("response_id", "body", "error")
+    refused = result.where(F.col("disposition") != rsp.KEEP).join(texts, "response_id").dropDuplicates(["response_id"])
+    refused.write.mode("overwrite").partitionBy("run_date").parquet(quarantine)
     return result.select("response_id", "disposition", "final", "reason")
 
 
 def coerce_counts(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Every v and n value of every results element, coerced to an integer or rejected.
 
-    Rejected values are written to a rejects table with their response_id.
+    Rejected values are written to a rejects table as JSON text with their response_id.
     """
     rejects = rejects or job_dir(spark, "count_rejects", data_dir)
     cells = rsp.count_cells(read_table(spark, data_dir, "bar_responses")).dropDuplicates(["response_id", "pos", "field"])
     cells.where(~F.col("ok")).write.mode("overwrite").parquet(rejects)
-    return cells
+    return cells.drop("raw")
 
 
 def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:

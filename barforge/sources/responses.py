@@ -1,8 +1,7 @@
 """Decode landed vendor responses: classify each attempt and type its bars.
 
-Bodies are parsed once, row by row, into Spark's VARIANT type, so JSON token
-kinds (number, string, boolean, null, absent) stay visible and every check runs
-as a built-in expression. The raw body is dropped right after, so later
+Bodies are parsed once, row by row, into typed columns; a corrupt-record column
+catches values of another type. The raw body is dropped right after, so later
 shuffles move typed bars rather than JSON text.
 
 Envelope rules for HTTP 200: the body must be one JSON object (field names
@@ -63,50 +62,6 @@ def count_value(e: Column, name: str) -> Column:
     return F.when(kind.isin("absent", "null"), F.lit(0).cast("long")).otherwise(double_to_long(as_double))
 
 
-def _number_ok(e: Column, name: str) -> Column:
-    return token_kind(_field(e, name)).isin("absent", "null", "number")
-
-
-def _integer_ok(e: Column, name: str) -> Column:
-    value = _field(e, name)
-    kind = token_kind(value)
-    return kind.isin("absent", "null") | F.schema_of_variant(value).isin(*_INTEGER_KINDS)
-
-
-def element_ok(e: Column) -> Column:
-    """One results element: an object with an integer t, numeric prices and valid counts."""
-    checks = F.schema_of_variant(e).startswith("OBJECT") & _integer_ok(e, "t")
-    for name in PRICE_FIELDS:
-        checks = checks & _number_ok(e, name)
-    for name in COUNT_FIELDS:
-        checks = checks & count_value(e, name).isNotNull()
-    return checks
-
-
-def _typed_bar(e: Column) -> Column:
-    """The decoded bar: absent prices become 0; absent, null or zero vw and n become null."""
-    def num(name: str) -> Column:
-        return F.coalesce(F.try_variant_get(e, f"$.{name}", "double"), F.lit(0.0))
-
-    vw = F.try_variant_get(e, "$.vw", "double")
-    n = count_value(e, "n")
-    return F.struct(
-        F.coalesce(F.try_variant_get(e, "$.t", "bigint"), F.lit(0).cast("long")).alias("t"),
-        num("o").alias("o"),
-        num("h").alias("h"),
-        num("l").alias("l"),
-        num("c").alias("c"),
-        count_value(e, "v").alias("v"),
-        F.when(vw != 0, vw).alias("vw"),
-        F.when(n != 0, n).alias("n"),
-    )
-
-
-def _string_field(doc: Column, name: str) -> Column:
-    value = F.variant_get(doc, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-
-
 def one_object(body: Column) -> Column:
     """Whether a text is one JSON object and nothing else.
 
@@ -119,25 +74,12 @@ def one_object(body: Column) -> Column:
     return braces & ~several
 
 
-def parse_envelope(body: Column) -> dict[str, Column]:
-    """Columns describing one response body: shape checks, status, next_url and elements."""
+def results_elements(body: Column) -> tuple[Column, Column]:
+    """Whether a body is an object with a results array, and that array's elements as VARIANT values."""
     doc = F.try_parse_json(body)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT") & one_object(body)
-    results = F.variant_get(doc, "$.results", "variant")
-    results_kind = F.schema_of_variant(results)
-    items = F.try_variant_get(doc, "$.results", "array<variant>")
-    results_ok = results.isNull() | F.is_variant_null(results) | (
-        results_kind.startswith("ARRAY") & F.forall(items, element_ok)
-    )
-    return {
-        "doc": doc,
-        "is_object": F.coalesce(is_object, F.lit(False)),
-        "has_results_array": F.coalesce(results_kind.startswith("ARRAY"), F.lit(False)),
-        "items": items,
-        "well_formed": F.coalesce(is_object & results_ok, F.lit(False)),
-        "status": _string_field(doc, "status"),
-        "next_url": _string_field(doc, "next_url"),
-    }
+    kind = F.schema_of_variant(F.variant_get(doc, "$.results", "variant"))
+    shaped = F.schema_of_variant(doc).startswith("OBJECT") & one_object(body) & kind.startswith("ARRAY")
+    return F.coalesce(shaped, F.lit(False)), F.try_variant_get(doc, "$.results", "array<variant>")
 
 
 # The envelope as typed columns. Counts are read as text so that numbers,
@@ -236,13 +178,11 @@ def classify(responses: DataFrame) -> DataFrame:
 def count_cells(responses: DataFrame) -> DataFrame:
     """One row per results element and count field of bodies that are objects with a results array.
 
-    ``raw_kind`` names the JSON token; ``value`` is the coerced integer and ``ok``
+    ``raw_kind`` names the JSON token and ``raw`` is its text; ``value`` is the coerced integer and ``ok``
     says whether it was accepted.
     """
-    env = parse_envelope(F.col("body"))
-    shaped = responses.where(env["is_object"] & env["has_results_array"]).select(
-        "response_id", F.posexplode(env["items"]).alias("pos", "e")
-    )
+    has_results, elements = results_elements(F.col("body"))
+    shaped = responses.where(has_results).select("response_id", F.posexplode(elements).alias("pos", "e"))
     cells = shaped.select(
         "response_id",
         "pos",
@@ -252,6 +192,7 @@ def count_cells(responses: DataFrame) -> DataFrame:
                     F.lit(name).alias("field"),
                     token_kind(_field(F.col("e"), name)).alias("raw_kind"),
                     count_value(F.col("e"), name).alias("value"),
+                    F.to_json(_field(F.col("e"), name)).alias("raw"),
                 )
                 for name in COUNT_FIELDS
             ])
@@ -266,4 +207,5 @@ def count_cells(responses: DataFrame) -> DataFrame:
         .alias("raw_kind"),
         "cell.value",
         F.col("cell.value").isNotNull().alias("ok"),
+        "cell.raw",
     )

@@ -129,18 +129,8 @@ class ResponseIngest:
         touched = spark.read.parquet(f"{self.out}/_touched/batch_id={batch_id}")
         if touched.isEmpty():
             return
-        # Landed jobs of the same series whose range overlaps a touched job.
-        a = touched.alias("a")
-        j = landed.select(*jobs.JOB_KEY).distinct().alias("j")
-        overlap = [F.col(f"j.{c}") == F.col(f"a.{c}") for c in _SERIES] + [
-            F.col("j.from_day") <= F.col("a.to_day"),
-            F.col("j.to_day") >= F.col("a.from_day"),
-        ]
-        condition = overlap[0]
-        for c in overlap[1:]:
-            condition = condition & c
-        candidates = j.join(a, condition).select(*[F.col(f"j.{c}").alias(c) for c in jobs.JOB_KEY]).distinct()
-        rows = landed.join(candidates, jobs.JOB_KEY, "left_semi")
+        # All landed jobs of the touched instruments: any of them may have bars on a day that changes.
+        rows = landed.join(touched.select(*_SERIES).distinct(), _SERIES, "left_semi")
         ranked = jobs.rank_attempts(rsp.classify(rows))
         judged = jobs.judge_windows(ranked.where(F.col("final"))).checkpoint()
         completed = rows.groupBy(*jobs.JOB_KEY).agg(F.max("fetched_at").alias("completed_at"))
@@ -152,10 +142,12 @@ class ResponseIngest:
         )
         outcomes = spark.read.parquet(f"{self.outcomes}/batch_id={batch_id}")
 
-        # Instrument-days the touched jobs cover, and the winning job's bars on each.
-        days = touched.select(*_SERIES, F.explode(F.sequence("from_day", "to_day")).alias("day")).distinct()
         ok_jobs = outcomes.where("ok").select(*jobs.JOB_KEY, "run_date")
         bars = jobs.assembled_bars(judged).drop("run_date").join(ok_jobs, jobs.JOB_KEY).withColumn("day", utc_date(F.col("t")))
+        # Instrument-days the touched jobs cover or have bars on, and the winning job's bars on each.
+        covered = touched.select(*_SERIES, F.explode(F.sequence("from_day", "to_day")).alias("day"))
+        delivered = bars.join(touched, jobs.JOB_KEY, "left_semi").select(*_SERIES, "day")
+        days = covered.union(delivered).distinct()
         bars = bars.join(days, [*_SERIES, "day"], "left_semi")
         day_key = [*_SERIES, "day"]
         rank = F.struct("run_date", "to_day", "from_day")

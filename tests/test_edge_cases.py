@@ -223,3 +223,42 @@ def test_advance_progress_never_moves_back(spark):
         "source string, asset_class string, ticker string, timeframe string, ok boolean, last_day date")
     got = sorted((r.legacy, r.ticker, r.last_day) for r in progress.advance_progress(current, outcomes).collect())
     assert got == [(False, "A", date(2024, 1, 20)), (False, "B", date(2024, 1, 5)), (True, "A", date(2024, 1, 1))]
+
+
+def test_counts_stay_within_64_bits_and_plain_text(spark):
+    from pyspark.sql import functions as F
+
+    from barforge.sources.responses import count_text
+
+    given = ["9223372036854775808", "-9223372036854775808", "12\n", " 12", "1.9", "1e3", "word"]
+    rows = spark.createDataFrame([(g,) for g in given], "v string").select(count_text(F.col("v")).alias("n")).collect()
+    assert [r["n"] for r in rows] == [None, -(2**63), None, None, 1, 1000, None]
+
+
+def test_a_body_must_be_a_single_object(spark):
+    from pyspark.sql import functions as F
+
+    from barforge.sources.responses import one_object
+
+    given = {'{"status":"OK"}{"x":1}': False, '{"a":1},{"b":2}': False, '{"results":[{"t":1},{"t":2}]}\n': True, "[{}]": False}
+    rows = spark.createDataFrame([(g,) for g in given], "b string").select("b", one_object(F.col("b")).alias("one")).collect()
+    assert {r["b"]: r["one"] for r in rows} == given
+
+
+def test_a_run_without_jobs_has_a_total(spark):
+    from barforge.operators.reports import run_summary
+
+    none = spark.createDataFrame([], "asset_class string, ticker string, key_id string, ok boolean, bars long")
+    assert [(r["level"], r["bars"], r["ok_jobs"], r["failed_jobs"]) for r in run_summary(none).collect()] == [("total", 0, 0, 0)]
+
+
+def test_progress_of_another_timeframe_does_not_count(spark):
+    from datetime import date
+
+    from barforge.operators.progress import pending_ranges
+
+    targets = spark.createDataFrame([("massive", "stocks", "AAA")], "source string, asset_class string, ticker string")
+    saved = [("massive", "stocks", "AAA", t, False, date(2025, 1, d)) for t, d in (("1h", 5), ("5min", 8))]
+    progress = spark.createDataFrame(saved, "source string, asset_class string, ticker string, timeframe string, legacy boolean, last_day date")
+    ranges = pending_ranges(targets, progress, date(2025, 1, 10), 2, "1h").collect()
+    assert [(r["from_day"], r["to_day"]) for r in ranges] == [(date(2025, 1, 6), date(2025, 1, 9))]
