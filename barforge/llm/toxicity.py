@@ -156,9 +156,15 @@ def toxicity(text: str | Column, chain: Chain) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the categories in the order of the chain: ``low_quality``, then ``toxic``."""
-    marks = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "low_quality", "toxic")
+    """Texts with the categories in the order of the chain: ``low_quality``, then ``toxic``.
+
+    At most about ``LABELLED`` labels are drawn first, by a hash of the id, so
+    that they can be sent to the texts and no text is shuffled.
+    """
+    share = min(1.0, LABELLED / max(labels.count(), 1))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    marks = drawn.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "low_quality", "toxic")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
