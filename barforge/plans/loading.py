@@ -3,9 +3,9 @@
 A daily cycle is: resolve targets -> join progress -> pending ranges -> request
 windows -> the final landed attempt of each window -> job outcomes -> bars of
 successful jobs written (whole instrument-days replaced) -> progress advanced
-only after that write -> run report. Rerunning a cycle on the same inputs
-rewrites the same days with the same bars and leaves progress unchanged
-(progress only moves by ``max``).
+only after that write -> run report. Each day starts from the progress that the
+latest earlier day saved under the same ``out``; only the first imports the landed
+snapshot. Rerunning a day therefore plans, writes and saves the same again.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from barforge.schemas import BAR_VALUES, PROGRESS
 from barforge.sinks.bar_store import read_store, upsert_bars
 from barforge.sources import responses as rsp
 from barforge.sources.tables import read_table
-from barforge.workspace import job_dir
+from barforge.workspace import job_dir, written_tables
 
 WINDOW_COLUMNS = [*jobs.JOB_KEY, "chunk", "from_ms", "to_ms"]
 LOAD_COLUMNS = [*jobs.JOB_KEY, "ok", "date_range", "bars", "reason", "key_id", "last_day"]
@@ -47,6 +47,13 @@ def imported_progress(spark: SparkSession, data_dir: str, timeframe: str = TIMEF
     return prog.import_progress(read_table(spark, data_dir, "progress_files"), timeframe)
 
 
+def saved_progress(spark: SparkSession, out: str, as_of: date, timeframe: str) -> DataFrame | None:
+    """Progress that the latest day before ``as_of`` saved under ``out``, if there was one."""
+    folder = f"{out}/progress/{timeframe}"
+    earlier = [day for day in written_tables(spark, folder) if day < as_of.isoformat()]
+    return spark.read.schema(PROGRESS).parquet(f"{folder}/{max(earlier)}") if earlier else None
+
+
 def import_progress(spark: SparkSession, data_dir: str, timeframe: str = TIMEFRAME) -> DataFrame:
     """Progress rows of the latest progress snapshot; a corrupt latest snapshot fails the job."""
     return imported_progress(spark, data_dir, timeframe)
@@ -98,11 +105,15 @@ def split_ranges(
 
 
 def plan(
-    spark: SparkSession, data_dir: str, out: str, as_of: date, backfill_years: int, timeframe: str
+    spark: SparkSession, data_dir: str, out: str, as_of: date, backfill_years: int, timeframe: str,
+    progress: DataFrame | None = None,
 ) -> DataFrame:
-    """Windows of one day's plan, written with the seeded progress entries; returns the windows table."""
+    """Windows of one day's plan, written with the seeded progress entries; returns the windows table.
+
+    Starts from ``progress``, or from the landed snapshot without one.
+    """
     targets = written_targets(spark, data_dir, out)
-    entries = imported_progress(spark, data_dir, timeframe)
+    entries = progress or imported_progress(spark, data_dir, timeframe)
     seeded = prog.seed_progress(targets, entries, as_of, backfill_years, timeframe)
     write_progress(entries.unionByName(seeded.withColumn("legacy", F.lit(False))), f"{out}/seeded_progress")
     ranges = prog.pending_ranges(targets, entries, as_of, backfill_years, timeframe)
@@ -224,30 +235,32 @@ def daily_load_responses(
     Responses of planned windows that fail to decode are written to a quarantine table.
     """
     out = out or job_dir(spark, "daily_load_responses", data_dir)
-    windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe)
+    label = f"{timeframe}/{as_of.isoformat()}"
+    progress = saved_progress(spark, out, as_of, timeframe) or imported_progress(spark, data_dir, timeframe)
+    windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe, progress)
     classified = _classified_for(spark, data_dir, windows)
     classified.where(F.col("disposition") != rsp.KEEP).drop("bars").write.mode("overwrite").parquet(
-        f"{out}/quarantine/{as_of.isoformat()}"
+        f"{out}/quarantine/{label}"
     )
     ranked = jobs.rank_attempts(classified)
     judged = jobs.judge_windows(ranked.where(F.col("final"))).checkpoint()
-    progress = imported_progress(spark, data_dir, timeframe)
-    outcomes, _ = load_cycle(spark, windows, judged, progress, out, as_of.isoformat())
+    outcomes, _ = load_cycle(spark, windows, judged, progress, out, label)
     return outcomes.select(*LOAD_COLUMNS)
 
 
-def daily_load_minute_bars(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, backfill_years: int = BACKFILL_YEARS,
-    timeframe: str = "1min", out: str | None = None,
-) -> DataFrame:
-    """One daily load cycle from the vendor's 1-minute bar table; returns the bars loaded.
+def load_minute_cycle(
+    spark: SparkSession, data_dir: str, targets: DataFrame, progress: DataFrame, out: str,
+    as_of: date, backfill_years: int, timeframe: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Load the pending ranges of ``targets`` from the vendor's 1-minute bar table.
 
-    The pending ranges select bars by an equi-join on the instrument and a range
-    condition on t; static bounds on t (the earliest and latest planned day)
-    let the Parquet scan skip row groups outside every range.
+    Returns (outcomes, new progress), written like those of ``load_cycle``. The
+    ranges select bars by an equi-join on the instrument and a range condition
+    on t; static bounds on t (the earliest and latest planned day) let the
+    Parquet scan skip row groups outside every range.
     """
-    out = out or job_dir(spark, "daily_load_minute_bars", data_dir)
-    ranges = pending(spark, data_dir, out, as_of, backfill_years, timeframe).select(
+    label = f"{timeframe}/{as_of.isoformat()}"
+    ranges = prog.pending_ranges(targets, progress, as_of, backfill_years, timeframe).select(
         *prog.TARGET_KEY, "timeframe", "from_day", "to_day",
         day_start_ms(F.col("from_day")).alias("lo"), day_end_ms(F.col("to_day")).alias("hi"),
     )
@@ -257,8 +270,9 @@ def daily_load_minute_bars(
     minute = read_table(spark, data_dir, "minute_bars")
     if bounds["lo"] is not None:
         minute = minute.where(F.col("t").between(bounds["lo"], bounds["hi"]))
-    matched = distinct_bars(minute).join(ranges, prog.TARGET_KEY).where(F.col("t").between(F.col("lo"), F.col("hi")))
-    loaded = matched.select(*prog.TARGET_KEY, F.lit(timeframe).alias("timeframe"), *BAR_VALUES, "from_day", "to_day")
+    matched = distinct_bars(minute.join(ranges, prog.TARGET_KEY).where(F.col("t").between(F.col("lo"), F.col("hi"))))
+    matched.select(*STORED_BAR_COLUMNS).write.mode("overwrite").parquet(f"{out}/loaded")
+    loaded = spark.read.parquet(f"{out}/loaded")
     counts = loaded.groupBy(*prog.TARGET_KEY).agg(F.count(F.lit(1)).alias("n"))
     outcomes = ranges.join(counts, prog.TARGET_KEY, "left").select(
         *prog.TARGET_KEY, "timeframe", "from_day", "to_day",
@@ -268,19 +282,62 @@ def daily_load_minute_bars(
         F.concat_ws("..", F.date_format("from_day", "yyyy-MM-dd"), F.date_format("to_day", "yyyy-MM-dd")).alias("date_range"),
         F.when(F.coalesce("n", F.lit(0)) > 0, F.col("to_day")).alias("last_day"),
     )
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/{as_of.isoformat()}")
-    outcomes = spark.read.parquet(f"{out}/outcomes/{as_of.isoformat()}")
-    upsert_bars(spark, loaded.select(*STORED_BAR_COLUMNS), f"{out}/bars")
-    progress = imported_progress(spark, data_dir, timeframe)
-    write_progress(prog.advance_progress(progress, outcomes), f"{out}/progress/{as_of.isoformat()}")
-    reports.run_report(outcomes).write.mode("overwrite").json(f"{out}/reports/{as_of.isoformat()}")
+    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/{label}")
+    outcomes = spark.read.parquet(f"{out}/outcomes/{label}")
+    upsert_bars(spark, loaded, f"{out}/bars")
+    advanced = write_progress(prog.advance_progress(progress, outcomes), f"{out}/progress/{label}")
+    reports.run_report(outcomes).write.mode("overwrite").json(f"{out}/reports/{label}")
+    return outcomes, advanced
+
+
+def daily_load_minute_bars(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, backfill_years: int = BACKFILL_YEARS,
+    timeframe: str = "1min", out: str | None = None,
+) -> DataFrame:
+    """One daily load cycle from the vendor's 1-minute bar table; returns the bars loaded."""
+    out = out or job_dir(spark, "daily_load_minute_bars", data_dir)
+    progress = saved_progress(spark, out, as_of, timeframe) or imported_progress(spark, data_dir, timeframe)
+    targets = written_targets(spark, data_dir, out)
+    outcomes, _ = load_minute_cycle(spark, data_dir, targets, progress, out, as_of, backfill_years, timeframe)
+    spans = outcomes.select(
+        *prog.TARGET_KEY, day_start_ms(F.col("from_day")).alias("lo"), day_end_ms(F.col("to_day")).alias("hi")
+    )
     store = read_store(spark, f"{out}/bars").where(F.col("timeframe") == timeframe)
-    spans = ranges.select(*prog.TARGET_KEY, "lo", "hi")
     return store.join(spans, prog.TARGET_KEY).where(F.col("t").between(F.col("lo"), F.col("hi"))).select(
         *STORED_BAR_COLUMNS
     )
 
 
+def load_after_config_edit(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 12, 16), second: date = AS_OF,
+    backfill_years: int = BACKFILL_YEARS, timeframe: str = "1min", out: str | None = None,
+) -> DataFrame:
+    """Two loads of a new installation with an edit of the configuration between them.
+
+    The first uses each class's earliest enabled entry, the second its latest.
+    Instruments that both name continue from the progress that the first load
+    saved; new ones are backfilled, and dropped ones keep what they have.
+    """
+    out = out or job_dir(spark, "load_after_config_edit", data_dir)
+    configs = read_table(spark, data_dir, "asset_configs")
+    earliest = configs.where("enabled").groupBy("asset_class").agg(F.min("pos").alias("pos"))
+    before_edit = configs.join(earliest, ["asset_class", "pos"], "left_semi")
+    runs = []
+    for as_of, entries in ((first, before_edit), (second, configs)):
+        found, _ = universe.targets(spark, data_dir, configs=entries)
+        found.write.mode("overwrite").parquet(f"{out}/targets/{as_of.isoformat()}")
+        targets = spark.read.parquet(f"{out}/targets/{as_of.isoformat()}")
+        progress = saved_progress(spark, out, as_of, timeframe) or spark.createDataFrame([], PROGRESS)
+        outcomes, advanced = load_minute_cycle(spark, data_dir, targets, progress, out, as_of, backfill_years, timeframe)
+        after = advanced.select(*prog.TARGET_KEY, "last_day")
+        runs.append(
+            outcomes.drop("last_day").join(after, prog.TARGET_KEY, "left").select(
+                F.lit(as_of).alias("as_of"), *prog.TARGET_KEY, "from_day", "to_day", "ok", "bars", "last_day"
+            )
+        )
+    return runs[0].unionByName(runs[1])
+
+
 def replay_daily_cycles(
     spark: SparkSession, data_dir: str, first: date = date(2025, 12, 11), last: date = AS_OF,
     start_file_id: int = 1, backfill_years: int = BACKFILL_YEARS, timeframe: str = TIMEFRAME,
@@ -294,13 +351,13 @@ def replay_daily_cycles(
     """
     out = out or job_dir(spark, "replay_daily_cycles", data_dir)
     files = read_table(spark, data_dir, "progress_files").where(F.col("file_id") == start_file_id)
-    progress = write_progress(prog.parse_entries(prog.snapshot_entries(files), timeframe), f"{out}/progress/start")
+    progress = write_progress(prog.parse_entries(prog.snapshot_entries(files), timeframe), f"{out}/progress/{timeframe}/start")
     targets = written_targets(spark, data_dir, out)
     judged = judged_attempts(spark, data_dir).checkpoint()
     rows = []
     day = first
     while day <= last:
-        label = day.isoformat()
+        label = f"{timeframe}/{day.isoformat()}"
         ranges = prog.pending_ranges(targets, progress, day, backfill_years, timeframe)
         windows = prog.split_ranges(ranges, timeframe).select(*WINDOW_COLUMNS)
         outcomes, progress = load_cycle(spark, windows, judged, progress, out, label)

@@ -209,15 +209,58 @@ latest AS (
 STREAM_INGEST = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS}
 SELECT source, asset_class, ticker, timeframe, t, o, h, l, c, v, vw, n FROM latest"""
 
-DAILY_BARS_FROM_LOADED = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS},
-b AS (SELECT *, (t - ((t % 86400000) + 86400000) % 86400000) AS bucket FROM latest)
-SELECT source, asset_class, ticker, '1d' AS timeframe, bucket AS t,
+
+
+def _from_loaded(bucket: str, label: str) -> str:
+    return f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS},
+b AS (SELECT *, {bucket} AS bucket FROM latest)
+SELECT source, asset_class, ticker, '{label}' AS timeframe, bucket AS t,
   arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c, CAST(sum(v) AS BIGINT) AS v,
   CASE WHEN sum(CASE WHEN vw IS NOT NULL THEN v END) <> 0
        THEN sum(CASE WHEN vw IS NOT NULL THEN vw * v END) / sum(CASE WHEN vw IS NOT NULL THEN v END) END AS vw,
   CAST(sum(n) AS BIGINT) AS n
 FROM b GROUP BY source, asset_class, ticker, bucket"""
 
+
+DAILY_BARS_FROM_LOADED = _from_loaded("(t - ((t % 86400000) + 86400000) % 86400000)", "1d")
+WEEKLY_BARS_FROM_LOADED = _from_loaded("CAST(epoch_ms(date_trunc('week', make_timestamp(t * 1000))) AS BIGINT)", "1wk")
+
+# Loaded instrument-days without bars on days on which others of the class traded.
+LOAD_GAPS = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS},
+held AS (SELECT DISTINCT source, asset_class, ticker, timeframe, day FROM latest),
+trading AS (SELECT source, asset_class, timeframe, day, count(*) AS peers FROM held GROUP BY ALL),
+loaded AS (
+  SELECT DISTINCT source, asset_class, ticker, timeframe, CAST(unnest(generate_series(from_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM outcomes WHERE ok),
+bare AS (SELECT * FROM loaded JOIN trading USING (source, asset_class, timeframe, day)
+  ANTI JOIN held USING (source, asset_class, ticker, timeframe, day))
+SELECT b.source, b.asset_class, b.ticker, b.timeframe, b.day,
+  max(h.day) FILTER (WHERE h.day < b.day) AS previous_day, min(h.day) FILTER (WHERE h.day > b.day) AS next_day, b.peers
+FROM bare b JOIN held h ON (h.source, h.asset_class, h.ticker, h.timeframe) = (b.source, b.asset_class, b.ticker, b.timeframe)
+GROUP BY ALL HAVING previous_day IS NOT NULL AND next_day IS NOT NULL"""
+
+BAR_SANITY = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS},
+every AS (
+  SELECT DISTINCT source, asset_class, ticker, timeframe, t, o, h, l, c, v, vw, n FROM stored_bars
+  UNION ALL SELECT source, asset_class, ticker, timeframe, t, o, h, l, c, v, vw, n FROM latest),
+flagged AS (
+  SELECT *, h < l AS high_below_low, o < l OR o > h AS open_outside, c < l OR c > h AS close_outside,
+    coalesce(v = 0 AND n > 0, false) AS volume_missing, coalesce(vw < l OR vw > h, false) AS vwap_outside FROM every)
+SELECT * FROM flagged WHERE high_below_low OR open_outside OR close_outside OR volume_missing OR vwap_outside"""
+
+RESTATED_BARS = f"""WITH {_LANDED}, {_DECODED}, {_JOBS}, {_LATEST_DAY_BARS},
+delivered AS (
+  SELECT *, row_number() OVER (PARTITION BY source, asset_class, ticker, timeframe, t, from_day, to_day ORDER BY bar_no DESC) AS again FROM okb),
+ordered AS (
+  SELECT *, row_number() OVER w AS nth, count(*) OVER (PARTITION BY source, asset_class, ticker, timeframe, t) AS deliveries
+  FROM delivered WHERE again = 1
+  WINDOW w AS (PARTITION BY source, asset_class, ticker, timeframe, t ORDER BY run_date, to_day, from_day))
+SELECT a.source, a.asset_class, a.ticker, a.timeframe, a.t, a.deliveries, a.run_date AS first_run, z.run_date AS last_run,
+  a.c AS first_c, z.c AS last_c, a.v AS first_v, z.v AS last_v, CASE WHEN a.c <> 0 THEN z.c / a.c END AS ratio
+FROM ordered a JOIN ordered z USING (source, asset_class, ticker, timeframe, t)
+WHERE a.nth = 1 AND z.nth = z.deliveries AND (a.o IS DISTINCT FROM z.o OR a.h IS DISTINCT FROM z.h OR a.l IS DISTINCT FROM z.l
+  OR a.c IS DISTINCT FROM z.c OR a.v IS DISTINCT FROM z.v OR a.vw IS DISTINCT FROM z.vw OR a.n IS DISTINCT FROM z.n)"""
+
 STREAM_RUN_METRICS = f"""WITH {_LANDED}, {_JOBS},
 done AS (SELECT {_JOB}, max(fetched_at) AS completed_at FROM r GROUP BY ALL),
 o AS (SELECT outcomes.*, done.completed_at FROM outcomes JOIN done USING ({_JOB})),

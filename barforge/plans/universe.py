@@ -66,9 +66,12 @@ def validate_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return uni.validate_symbols(effective, read_table(spark, data_dir, "ticker_details"))
 
 
-def targets(spark: SparkSession, data_dir: str, source: str = SOURCE) -> tuple[DataFrame, DataFrame]:
+def targets(
+    spark: SparkSession, data_dir: str, source: str = SOURCE, configs: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Load targets and invalid symbols of the landed configuration, or of ``configs``."""
     return uni.resolve_targets(
-        read_table(spark, data_dir, "asset_configs"),
+        configs or read_table(spark, data_dir, "asset_configs"),
         _pages(spark, data_dir),
         read_table(spark, data_dir, "ticker_details"),
         source,

@@ -152,3 +152,5 @@ WINDOWS = _struct(
     ("from_ms", LongType()),
     ("to_ms", LongType()),
 )
+
+TABLES["stored_bars"] = StructType([f for f in STORED_BAR.fields if f.name != "day"])

@@ -59,6 +59,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def written_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables below ``path`` that were written to the end."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created (never an input path)."""
     if "/_staging/" not in path:

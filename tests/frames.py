@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ["ticks", "minute_bars", "bar_responses", "asset_configs", "source_pages",
-                  "ticker_details", "progress_files"]
+                  "ticker_details", "progress_files", "stored_bars"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

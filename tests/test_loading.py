@@ -1,8 +1,10 @@
 """Whole-cycle checks on the landed test tables: reruns change nothing, streams equal batch."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import functions as F
 
-from barforge.plans import loading, streams
+from barforge.plans import loading, quality, streams
 from barforge.sinks.bar_store import read_store
 
 
@@ -13,14 +15,14 @@ def _rows(df):
 def test_daily_load_rerun_changes_nothing(spark, sf01, out_dir):
     first = _rows(loading.daily_load_responses(spark, sf01, out=out_dir))
     bars_before = _rows(read_store(spark, f"{out_dir}/bars"))
-    progress_before = _rows(spark.read.parquet(f"{out_dir}/progress/2025-12-31"))
+    progress_before = _rows(spark.read.parquet(f"{out_dir}/progress/1h/2025-12-31"))
     second = _rows(loading.daily_load_responses(spark, sf01, out=out_dir))
     assert first == second
     assert _rows(read_store(spark, f"{out_dir}/bars")) == bars_before
-    assert _rows(spark.read.parquet(f"{out_dir}/progress/2025-12-31")) == progress_before
+    assert _rows(spark.read.parquet(f"{out_dir}/progress/1h/2025-12-31")) == progress_before
     # Progress never moves back and only successful jobs move it.
     outcomes = {(r.asset_class, r.ticker): r for r in loading.daily_load_responses(spark, sf01, out=out_dir).collect()}
-    advanced = {(r.asset_class, r.ticker): r.last_day for r in spark.read.parquet(f"{out_dir}/progress/2025-12-31").where("NOT legacy").collect()}
+    advanced = {(r.asset_class, r.ticker): r.last_day for r in spark.read.parquet(f"{out_dir}/progress/1h/2025-12-31").where("NOT legacy").collect()}
     for key, o in outcomes.items():
         if o.ok:
             assert advanced[key] >= o.last_day
@@ -42,3 +44,37 @@ def test_minute_bar_load_reads_only_pending_ranges(spark, sf01, out_dir):
     before = _rows(loaded)
     again = loading.daily_load_minute_bars(spark, sf01, out=out_dir)
     assert before == _rows(again)
+
+
+def test_next_day_continues_from_saved_progress(spark, sf01, out_dir):
+    day = date(2025, 12, 30)
+    loading.daily_load_minute_bars(spark, sf01, as_of=day, out=out_dir).count()
+    saved = f"{out_dir}/progress/1min/2025-12-30"
+    loaded = {(r.asset_class, r.ticker): r.last_day for r in spark.read.parquet(saved).where("not legacy").collect()}
+    loading.daily_load_minute_bars(spark, sf01, as_of=date(2025, 12, 31), out=out_dir).count()
+    starts = {(r.asset_class, r.ticker): r.from_day for r in spark.read.parquet(f"{out_dir}/ranges").collect()}
+    known = starts.keys() & loaded.keys()
+    assert known and all(starts[k] == loaded[k] + timedelta(days=1) for k in known)
+    # Another timeframe has progress of its own.
+    assert loading.saved_progress(spark, out_dir, date(2025, 12, 31), "1h") is None
+
+
+def test_config_edit_backfills_only_new_instruments(spark, sf01, out_dir):
+    rows = loading.load_after_config_edit(spark, sf01, out=out_dir).collect()
+    first = {(r.asset_class, r.ticker): r for r in rows if r.as_of == date(2025, 12, 16)}
+    second = {(r.asset_class, r.ticker): r for r in rows if r.as_of == date(2025, 12, 31)}
+    assert first and second and len(first) + len(second) == len(rows)
+    for key, row in second.items():
+        done = first[key].last_day if key in first else None
+        assert row.from_day == (done + timedelta(days=1) if done else date(2023, 12, 31))
+    assert _rows(loading.load_after_config_edit(spark, sf01, out=out_dir)) == sorted(
+        (tuple(r) for r in rows), key=lambda row: tuple((v is None, str(v)) for v in row))
+
+
+def test_filled_gaps_close(spark, sf01, out_dir):
+    gaps = quality.load_gaps(spark, sf01).where("timeframe = '1h'").count()
+    added = quality.fill_load_gaps(spark, sf01, out=out_dir)
+    days = added.selectExpr("source", "asset_class", "ticker", "t div 86400000 as day").distinct().count()
+    assert days + spark.read.parquet(f"{out_dir}/open_gaps").count() == gaps
+    store = read_store(spark, f"{out_dir}/bars")
+    assert added.join(store, ["source", "asset_class", "ticker", "timeframe", "t"], "left_anti").count() == 0
