@@ -165,8 +165,10 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 13) -> Da
     document. ``n_words`` and ``n_removed`` are added, in place of columns of that name.
     """
     others = [c for c in docs.columns if c not in (key, text, "n_words", "n_removed")]
-    rest = F.struct(*others) if others else F.lit(None).cast("boolean")
-    every = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"), rest.alias("rest"))
+    # Without other columns there is no "rest": a constant one would be planned away in one pass only,
+    # which then could not share the exchange.
+    rest = [F.struct(*others).alias("rest")] if others else []
+    every = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"), *rest)
     # Each of the three passes reads the texts from this one exchange.
     texts = every.where("doc is not null").repartition("doc")
 
@@ -198,15 +200,15 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 13) -> Da
                 n_removed.append(int(gone.sum()))
                 left.append(value)
             counted = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
-            arrays = [batch.column("doc"), pa.array(left, pa.string()), *counted, batch.column("rest")]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc", "body", "n_words", "n_removed", "rest"])
+            arrays = [batch.column("doc"), pa.array(left, pa.string()), *counted, *([batch.column("rest")] if others else [])]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc", "body", "n_words", "n_removed", "rest"][: len(arrays)])
 
     without_key = every.where("doc is null").withColumn("hashes", F.lit(None).cast("array<long>"))
     found = texts.join(by_window, "doc", "left").select(*without_key.columns).union(without_key)
-    kind = every.schema["rest"].dataType.simpleString()
-    left = found.mapInArrow(keep, f"doc long, body string, n_words long, n_removed long, rest {kind}")
-    named = {key: F.col("doc"), text: F.col("body")}
-    columns = [named.get(c, F.col("rest").getField(c) if others else F.lit(None)).alias(c) for c in docs.columns if c in (key, text, *others)]
+    kind = f", rest {every.schema['rest'].dataType.simpleString()}" if others else ""
+    left = found.mapInArrow(keep, f"doc long, body string, n_words long, n_removed long{kind}")
+    named = {key: F.col("doc"), text: F.col("body")} | {c: F.col("rest").getField(c) for c in others}
+    columns = [named[c].alias(c) for c in docs.columns if c in named]
     return left.select(*columns, "n_words", "n_removed")
 
 
