@@ -17,11 +17,14 @@ group grows with the table.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.timeframes import max_window_days_col
 from barforge.sources.responses import KEEP, SKIP
+from barforge.workspace import stored
 
 JOB_KEY = ["source", "asset_class", "ticker", "timeframe", "from_day", "to_day"]
 WINDOW_KEY = [*JOB_KEY, "chunk"]
@@ -39,6 +42,16 @@ def window_first_day(from_day: Column, chunk: Column, timeframe: Column) -> Colu
     return F.date_add(from_day, chunk * max_window_days_col(timeframe))
 
 
+def landed_in_run(responses: DataFrame, run_date: date, path: str) -> DataFrame:
+    """All landed attempts of the jobs of which ``run_date`` landed any.
+
+    The jobs are written to ``path`` first: Spark then knows how few they are
+    and need not shuffle the response bodies to find theirs.
+    """
+    of_run = responses.where(F.col("run_date") == F.lit(run_date)).select(*JOB_KEY).distinct()
+    return responses.join(stored(of_run, path), JOB_KEY, "left_semi")
+
+
 def rank_attempts(classified: DataFrame) -> DataFrame:
     """Co-locate each job's attempts and mark final attempts and unique rows.
 

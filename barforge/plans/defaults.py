@@ -9,3 +9,4 @@ BACKFILL_YEARS = 2
 # Timeframe requested from the vendor, and the vendor name stamped on targets.
 TIMEFRAME = "1h"
 SOURCE = "massive"
+API_KEYS = ("key1", "key2", "key3")

@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions.timebuckets import day_end_ms, day_start_ms
-from barforge.operators import jobs, progress as prog, reports
+from barforge.operators import jobs, progress as prog, reports, schedule
 from barforge.operators.bars import distinct_bars
 from barforge.plans import universe
-from barforge.plans.defaults import AS_OF, BACKFILL_YEARS, SOURCE, TIMEFRAME
+from barforge.plans.defaults import API_KEYS, AS_OF, BACKFILL_YEARS, TIMEFRAME
 from barforge.schemas import BAR_RESPONSES as BAR_RESPONSES_SCHEMA
 from barforge.schemas import BAR_VALUES, PROGRESS
 from barforge.sinks.bar_store import read_store, upsert_bars
 from barforge.sources import responses as rsp
 from barforge.sources.tables import read_table
-from barforge.workspace import job_dir, written_tables
+from barforge.workspace import job_dir, stored, written_tables
 
 WINDOW_COLUMNS = [*jobs.JOB_KEY, "chunk", "from_ms", "to_ms"]
 LOAD_COLUMNS = [*jobs.JOB_KEY, "ok", "date_range", "bars", "reason", "key_id", "last_day"]
@@ -131,6 +131,13 @@ def plan_windows(
     return plan(spark, data_dir, out, as_of, backfill_years, timeframe)
 
 
+def schedule_requests(
+    spark: SparkSession, data_dir: str, timeframe: str = "5min", key_ids: tuple[str, ...] = API_KEYS,
+) -> DataFrame:
+    """One day's request windows with the API key that sends each, and when."""
+    return schedule.schedule_requests(plan_windows(spark, data_dir, timeframe=timeframe), key_ids)
+
+
 def plan_windows_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's request windows for the default 5-minute timeframe (173-day windows)."""
     return plan_windows(spark, data_dir, timeframe="5min")
@@ -162,16 +169,17 @@ def progress_migration(
     return per_target
 
 
-def _classified_for(spark: SparkSession, data_dir: str, windows: DataFrame | None) -> DataFrame:
+def _classified_for(spark: SparkSession, data_dir: str, windows: DataFrame) -> DataFrame:
     landed = read_table(spark, data_dir, "bar_responses")
-    if windows is not None:
-        landed = landed.join(windows.select(*jobs.WINDOW_KEY), jobs.WINDOW_KEY, "left_semi")
-    return rsp.classify(landed)
+    return rsp.classify(landed.join(windows.select(*jobs.WINDOW_KEY), jobs.WINDOW_KEY, "left_semi"))
 
 
-def judged_attempts(spark: SparkSession, data_dir: str, windows: DataFrame | None = None) -> DataFrame:
-    """Final attempts of landed windows (of ``windows`` when given), judged per job."""
-    ranked = jobs.rank_attempts(_classified_for(spark, data_dir, windows))
+def judged_attempts(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Final attempts of landed windows, judged per job; only of jobs that ``run_date`` landed, when given."""
+    landed = read_table(spark, data_dir, "bar_responses")
+    if run_date is not None:
+        landed = jobs.landed_in_run(landed, run_date, job_dir(spark, "run_jobs", data_dir))
+    ranked = jobs.rank_attempts(rsp.classify(landed))
     return jobs.judge_windows(ranked.where(F.col("final")))
 
 
@@ -243,7 +251,7 @@ def daily_load_responses(
         f"{out}/quarantine/{label}"
     )
     ranked = jobs.rank_attempts(classified)
-    judged = jobs.judge_windows(ranked.where(F.col("final"))).checkpoint()
+    judged = stored(jobs.judge_windows(ranked.where(F.col("final"))), f"{out}/judged")
     outcomes, _ = load_cycle(spark, windows, judged, progress, out, label)
     return outcomes.select(*LOAD_COLUMNS)
 
@@ -353,14 +361,15 @@ def replay_daily_cycles(
     files = read_table(spark, data_dir, "progress_files").where(F.col("file_id") == start_file_id)
     progress = write_progress(prog.parse_entries(prog.snapshot_entries(files), timeframe), f"{out}/progress/{timeframe}/start")
     targets = written_targets(spark, data_dir, out)
-    judged = judged_attempts(spark, data_dir).checkpoint()
+    judged = stored(judged_attempts(spark, data_dir), f"{out}/judged", "to_day")
     rows = []
     day = first
     while day <= last:
         label = f"{timeframe}/{day.isoformat()}"
         ranges = prog.pending_ranges(targets, progress, day, backfill_years, timeframe)
         windows = prog.split_ranges(ranges, timeframe).select(*WINDOW_COLUMNS)
-        outcomes, progress = load_cycle(spark, windows, judged, progress, out, label)
+        ending = judged.where(F.col("to_day") == F.lit(day - timedelta(days=1)))  # as all ranges of this day do
+        outcomes, progress = load_cycle(spark, windows, ending, progress, out, label)
         after = prog.entries_for_targets(targets, progress).select(*prog.TARGET_KEY, F.col("last_day").alias("last_day_after"))
         rows.append(
             outcomes.join(after, prog.TARGET_KEY, "left").select(
@@ -378,7 +387,7 @@ def replay_daily_cycles(
 def advance_progress(spark: SparkSession, data_dir: str, timeframe: str = TIMEFRAME, out: str | None = None) -> DataFrame:
     """Advance progress with every successful landed job; bars are written first, then the snapshot."""
     out = out or job_dir(spark, "advance_progress", data_dir)
-    judged = judged_attempts(spark, data_dir).checkpoint()
+    judged = stored(judged_attempts(spark, data_dir), f"{out}/judged")
     outcomes = jobs.job_outcomes(judged)
     ok_jobs = outcomes.where(F.col("ok")).select(*jobs.JOB_KEY)
     upsert_bars(spark, jobs.assembled_bars(judged).join(ok_jobs, jobs.JOB_KEY, "left_semi").select(*STORED_BAR_COLUMNS), f"{out}/bars")
@@ -388,7 +397,7 @@ def advance_progress(spark: SparkSession, data_dir: str, timeframe: str = TIMEFR
 
 def fetch_responses(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, backfill_years: int = BACKFILL_YEARS,
-    timeframe: str = TIMEFRAME, key_ids: tuple[str, ...] = ("key1", "key2", "key3"),
+    timeframe: str = TIMEFRAME, key_ids: tuple[str, ...] = API_KEYS,
     transport=None, out: str | None = None,
 ) -> DataFrame:
     """Request every planned window from the vendor and land each attempt.

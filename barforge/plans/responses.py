@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import jobs, reports
 from barforge.plans.defaults import AS_OF
+from barforge.plans.loading import judged_attempts
 from barforge.schemas import BAR_VALUES
 from barforge.sources import responses as rsp
 from barforge.sources.tables import read_table
@@ -80,7 +81,9 @@ def key_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
-    return job_outcomes(spark, data_dir).where(F.col("run_date") == F.lit(run_date))
+    """Outcomes of one run's jobs; responses of other jobs are not decoded."""
+    judged = judged_attempts(spark, data_dir, run_date)
+    return jobs.job_outcomes(judged).select(*OUTCOME_COLUMNS).where(F.col("run_date") == F.lit(run_date))
 
 
 def run_report(spark: SparkSession, data_dir: str, run_date: date = AS_OF, out: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ Requests ask for adjusted bars in ascending order, at most 50,000 per
 response. The HTTP client is the caller's ``transport``: a picklable callable
 ``transport(url, key_id) -> (http_status | None, body | None, error | None)``
 that resolves the key's secret itself, so rows only ever hold the opaque key
-id. Windows are spread over tasks with ``mapInPandas``; the number of tasks
-bounds concurrent requests, and rate limiting belongs to the transport.
+id. Every key has one task, so keys work side by side and a key never sends two
+requests at once; pausing between requests belongs to the transport.
 Transport errors, 429 and unparsable 200 bodies are retried up to
 ``max_attempts`` times; every attempt is landed, so downstream stages replay
 landed responses instead of fetching twice.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.timeframes import Timeframe
+from barforge.operators.schedule import schedule_requests
 from barforge.schemas import BAR_RESPONSES
 
 MAX_BARS = 50_000
@@ -63,26 +64,25 @@ def fetch_windows(
     transport: Transport = offline_transport,
     base_url: str = DEFAULT_BASE_URL,
     max_attempts: int = 3,
-    tasks: int | None = None,
 ) -> DataFrame:
     """One landed row per request attempt for every planned window.
 
-    Each instrument keeps one API key (a hash of the job key picks it), as the
-    vendor's rate limits are per key.
+    Each API key has a task of its own, which sends the key's requests one after
+    another in the order of ``schedule_requests``.
     """
-    keys = F.array(*[F.lit(k) for k in key_ids])
-    job_hash = F.xxhash64("source", "asset_class", "ticker", "timeframe", "from_day", "to_day")
-    assigned = windows.withColumns(
-        {"key_id": F.element_at(keys, (F.pmod(job_hash, F.lit(len(key_ids))) + 1).cast("int")), "run_date": F.lit(run_date)}
+    key_number = F.array_position(F.array(*[F.lit(k) for k in key_ids]), F.col("key_id")) - 1
+    assigned = (
+        schedule_requests(windows, key_ids)
+        .withColumn("run_date", F.lit(run_date))
+        .repartitionById(len(key_ids), key_number.cast("int"))
+        .sortWithinPartitions("slot")
     )
-    if tasks:
-        assigned = assigned.repartition(tasks)
     columns = BAR_RESPONSES.fieldNames()
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for w in pdf.itertuples(index=False):
+                out = []
                 url = request_url(base_url, w.ticker, w.timeframe, int(w.from_ms), int(w.to_ms))
                 for attempt in range(1, max_attempts + 1):
                     status, body, error = transport(url, w.key_id)
@@ -99,6 +99,6 @@ def fetch_windows(
                     })
                     if not _retryable(status, body):
                         break
-            yield pd.DataFrame(out, columns=columns)
+                yield pd.DataFrame(out, columns=columns)
 
     return assigned.mapInPandas(fetch, BAR_RESPONSES)

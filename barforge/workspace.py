@@ -12,7 +12,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,6 +42,12 @@ def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     return "/".join(parts)
 
 
+def stored(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``df`` as a table and read it back, so that later steps read only what they need of it."""
+    (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staging_dir(spark: SparkSession, base: str) -> str:
     """A new, unique staging folder beside ``base``."""
     return f"{base.rstrip('/')}/_staging/{uuid.uuid4().hex}"
