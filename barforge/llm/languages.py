@@ -4,7 +4,7 @@ A text becomes a vector of hashed letter n-grams, weighted by inverse document
 frequency and normalised. Each language has a few centroids, found by
 clustering texts in that language, since its texts can differ in style. A text
 gets the language of the centroid with the highest cosine, and is rejected if
-it is too far from it.
+it is much farther from it than texts of its size in that language are.
 """
 
 from __future__ import annotations
@@ -22,8 +22,14 @@ UNKNOWN = "und"
 #: At most so many texts of each language are used to find its centroids.
 TEXTS_PER_LANGUAGE = 400
 CENTROIDS = 4
-#: Shorter texts lie farther from every centroid; they are allowed to, in proportion.
-FULL_LENGTH = 500
+#: A centroid with a smaller share of its language's texts comes from stray ones, and is left out.
+LEAST_SHARE = 0.02
+#: A text is accepted down to this part of the cosine that all but a few texts of its size reach.
+SLACK, FEW = 0.4, 0.05
+#: With fewer texts of a size near a centroid, those near any centroid of the language tell the bound.
+ENOUGH = 20
+#: Texts are of one size if their numbers of distinct n-grams have the same binary length.
+SIZES = DIMENSIONS.bit_length() + 1
 _LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that separate words: everything in ASCII but letters.
 _PLAIN = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint8)
@@ -46,7 +52,8 @@ class Centroids:
     languages: np.ndarray
     vectors: np.ndarray
     weights: np.ndarray
-    farthest: np.ndarray
+    #: For each centroid and size of text, the cosine from which on a text is accepted.
+    least: np.ndarray
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine and whether the text is near enough to be accepted."""
@@ -54,11 +61,16 @@ class Centroids:
             return UNKNOWN, 0.0, False
         if not len(self.languages):
             return UNKNOWN, 0.0, True
-        cosines = self.vectors @ normal(counts(text) * self.weights)
+        found = counts(text)
+        cosines = self.vectors @ normal(found * self.weights)
         best = int(np.argmax(cosines))
         score = float(min(1.0, max(0.0, cosines[best])))
-        least = self.farthest[best] * min(1.0, len(text) / FULL_LENGTH)
-        return str(self.languages[best]), score, bool(score >= least)
+        return str(self.languages[best]), score, bool(score >= self.least[best, size(found)])
+
+
+def size(found: np.ndarray) -> int:
+    """Size of a text by its distinct n-grams: one that repeats itself says no more than a short one."""
+    return int(np.count_nonzero(found)).bit_length()
 
 
 def normal(vectors: np.ndarray) -> np.ndarray:
@@ -76,6 +88,34 @@ def cluster(vectors: np.ndarray, count: int, passes: int = 12) -> np.ndarray:
     return centres
 
 
+def bounds(texts: list[str], unit: np.ndarray, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each centroid of a language and size of text, the cosine from which on a text is accepted.
+
+    Beginnings of the texts, each twice as long as the one before, show how near
+    texts of every size lie. A text is compared with centroids made without it,
+    as new texts are.
+    """
+    home = np.argmax(unit @ centres.T, axis=1)
+    sums = np.array([unit[home == i].sum(axis=0) for i in range(len(centres))])
+    near: list[tuple[int, int, float]] = []
+    for text, own, at in zip(texts, unit, home, strict=True):
+        others = centres.copy()
+        others[at] = normal(sums[at] - own)
+        for end in [8 << i for i in range(len(text).bit_length()) if 8 << i < len(text)] + [len(text)]:
+            found = counts(text[:end])
+            cosines = others @ normal(found * weights)
+            near.append((int(np.argmax(cosines)), size(found), float(cosines.max())))
+    centre, sizes, cosine = (np.array(column) for column in zip(*near, strict=True))
+    least = np.zeros((len(centres), SIZES))
+    for i, n in np.ndindex(least.shape):
+        alike = sizes == n
+        if (alike & (centre == i)).sum() >= ENOUGH:
+            alike &= centre == i
+        # Larger texts than any known one are at least as near as the largest.
+        least[i, n] = SLACK * np.quantile(cosine[alike], FEW) if alike.any() else least[i, n - 1] if n else 0.0
+    return least
+
+
 def sample_texts(docs: DataFrame, text: str, label: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct texts with letters per label, chosen by a hash of the text."""
     known = docs.select(F.col(label).alias("label"), F.col(text).alias("text")).dropna().where("text rlike '[\\\\p{L}]'")
@@ -90,9 +130,9 @@ def sample_texts(docs: DataFrame, text: str, label: str, limit: int) -> DataFram
 def fit(docs: DataFrame, text: str, language: str, limit: int = TEXTS_PER_LANGUAGE) -> Centroids:
     """Learn centroids from labelled texts.
 
-    Uses at most ``limit`` texts of each language. A text is accepted up to
-    half the cosine that the farthest of them has to its centroid. Without any
-    labelled text there is nothing to be far from: all texts are ``und`` and accepted.
+    Uses at most ``limit`` texts of each language. They also tell how near a text
+    of each size must be to be accepted. Without any labelled text there is
+    nothing to be far from: all texts are ``und`` and accepted.
     """
     sample = sample_texts(docs, text, language, limit).select("label", "text").toPandas().sort_values(["label", "text"])
     if sample.empty:
@@ -100,14 +140,17 @@ def fit(docs: DataFrame, text: str, language: str, limit: int = TEXTS_PER_LANGUA
     found = np.array([counts(t) for t in sample["text"]], dtype=np.float32)
     weights = np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 0.1
     unit = normal(found * weights)
-    languages, vectors, farthest = [], [], []
+    languages, vectors, least = [], [], []
     for name in sorted(set(sample["label"])):
-        own = unit[(sample["label"] == name).to_numpy()]
+        of_name = (sample["label"] == name).to_numpy()
+        own = unit[of_name]
         centres = cluster(own, CENTROIDS)
+        share = np.bincount(np.argmax(own @ centres.T, axis=1), minlength=len(centres)) / len(own)
+        centres = centres[share >= LEAST_SHARE]
         languages += [name] * len(centres)
         vectors.append(centres)
-        farthest += [0.5 * float((own @ centres.T).max(axis=1).min())] * len(centres)
-    return Centroids(np.array(languages), np.vstack(vectors), weights, np.array(farthest))
+        least.append(bounds(sample["text"][of_name].to_list(), own, centres, weights))
+    return Centroids(np.array(languages), np.vstack(vectors), weights, np.vstack(least))
 
 
 def language(text: str | Column, model: Centroids) -> Column:

@@ -149,6 +149,25 @@ def test_url_decisions_reach_aliases(spark):
     assert (found[5]["host"], found[5]["path"], found[5]["rule"]) == ("www.example.org", "/en/12", "example.org/en/1")
 
 
+def test_texts_far_from_known_languages_are_rejected(spark):
+    """All texts are made up for the test: words in random order, and random letters as junk."""
+    draw = random.Random(3)
+    german = "Nordwind Sonne Mantel Straße Wirtshaus Fluss Stein Brot Lampe Uhr Tür Feld Pferd Rad Regen Rauch Hügel".split()
+    finnish = "pohjatuuli aurinko viitta tie majatalo joki kivi leipä lamppu kello ovi pelto hevonen pyörä sade savu mäki".split()
+
+    def text(words, length):
+        return " ".join(draw.choice(words) for _ in range(length))
+
+    known = [(text(words, length), name) for name, words in (("en", WORDS), ("de", german)) for length in [1, 2, 3] + [50, 100] * 30]
+    model = languages.fit(spark.createDataFrame(known, "text string, lang string"), "text", "lang")
+    junk = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz     ") for _ in range(600))
+    asked = [("Road.", True), ("rain smoke", True), ("Die Uhr", True), (text(WORDS, 80), True), (text(german, 9), True)]
+    asked += [(text(finnish, 80), False), (junk, False), (junk[:150], False), ("12 34", False)]
+    rows = spark.createDataFrame(asked, "text string, stays boolean")
+    found = rows.select("text", "stays", languages.language("text", model)["accepted"].alias("accepted")).collect()
+    assert [r["text"] for r in found if r["accepted"] != r["stays"]] == []
+
+
 def test_models_on_held_out_documents(spark, sf01):
     found = languages.identify_languages(spark, sf01).join(
         spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id"
