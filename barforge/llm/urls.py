@@ -8,9 +8,14 @@ fits to those that none fits. Where a component has both, allowing goes first.
 
 from __future__ import annotations
 
+import html as markup
+import re
 from functools import reduce
+from html.entities import html5
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +36,13 @@ RULES = (
     Rule("com", "/de/", "block"),
 )
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Tags that name another address of the page: a canonical link, or a refresh that leads on.
-_TAGS = r"(?is)<(?:link|meta)\b[^>]*>"
-_CANONICAL = r"(?is)\brel\s*=\s*[\"']?canonical\b"
-_HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?is)\bhttp-equiv\s*=\s*[\"']?refresh\b"
-_TARGET = r"(?is)\burl\s*=\s*[\"']?([^\"'>;]+)"
+#: Tags that can name another address of the page, or the one that relative addresses start from.
+_TAGS = r"(?is)<(?:link|meta|base)\b[^>]*>"
+_TELLING = r"(?is)^<base|canonical|refresh"
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+#: In attributes, a name without semicolon before a letter, digit or "=" is no entity: ``?a=1&copy=2``.
+_ENTITY = re.compile(r"&(?:#(?:\d+|[xX][0-9a-fA-F]+);?|[A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=])))")
+_REFRESH = re.compile(r"""\s*[\d.]*[\s;,]*(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""", re.IGNORECASE | re.DOTALL)
 
 
 def host(url: Column) -> Column:
@@ -71,22 +77,49 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return reduce(or_else, reversed(longest_first), none)
 
 
+def attributes(tag: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name, with entities decoded; the first of a name counts."""
+
+    def decoded(entity: re.Match) -> str:
+        return markup.unescape(entity[0]) if entity[0][1] == "#" else html5.get(entity[0][1:], entity[0])
+
+    found = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), _ENTITY.sub(decoded, "".join(values)))
+    return found
+
+
+def targets(url: str | None, tags: list[str]) -> list[str]:
+    """Absolute addresses that canonical links and refreshes among a page's tags lead to."""
+    start, named = None, []
+    for tag in tags:
+        has = attributes(tag)
+        kind = tag[1:5].lower()
+        if kind == "base":
+            start = has.get("href") if start is None else start
+        elif kind == "link" and "canonical" in has.get("rel", "").lower().split():
+            named.append(has.get("href", ""))
+        elif kind == "meta" and has.get("http-equiv", "").strip().lower() == "refresh":
+            leads = _REFRESH.match(has.get("content", ""))
+            named.append("".join(leads.groups("")) if leads else "")
+    absolute = []
+    for target in filter(None, map(str.strip, named)):
+        try:
+            absolute.append(urljoin(urljoin(url or "", (start or "").strip()), target))
+        except ValueError:  # no address, such as one with an open bracket in its host
+            continue
+    return [a for a in absolute if re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", a)]
+
+
 def named_addresses(url: Column, html: Column) -> Column:
     """Other addresses of a page by its HTML: canonical link and refresh targets, made absolute."""
-    tags = F.filter(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TAGS), F.lit(0)), lambda t: t.rlike(_CANONICAL) | t.rlike(_REFRESH))
-    targets = F.transform(
-        tags,
-        lambda t: F.trim(F.when(t.rlike(_CANONICAL), F.regexp_extract(t, _HREF, 1)).otherwise(F.regexp_extract(t, _TARGET, 1))),
-    )
-    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
-    site = F.concat(scheme, F.lit("://"), host(url))
-    absolute = F.transform(
-        targets,
-        lambda t: F.when(t.contains("://"), t)
-        .when(t.startswith("//"), F.concat(scheme, F.lit(":"), t))
-        .when(t.startswith("/"), F.concat(site, t)),
-    )
-    return F.filter(absolute, lambda t: t.isNotNull())
+
+    @F.pandas_udf("array<string>")
+    def of(urls: pd.Series, tags: pd.Series) -> pd.Series:
+        return pd.Series([targets(u, t) for u, t in zip(urls, tags, strict=True)], dtype=object)
+
+    tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TAGS), F.lit(0))
+    return of(url, F.filter(tags, lambda t: t.rlike(_TELLING)))
 
 
 def judge(pages: DataFrame, links: DataFrame, key: str, url: str, rules: tuple[Rule, ...]) -> DataFrame:

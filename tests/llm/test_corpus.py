@@ -140,12 +140,20 @@ def test_url_decisions_reach_aliases(spark):
         (3, "http://c.net/w", "<link href='http://x.com/de/1' rel='canonical'>"),
         (4, None, None),
         (5, "HTTP://WWW.Example.ORG/en/12?x", ""),
+        (6, "http://d.net/a/b?q", '<link rel="canonical" href="../de/index.html">'),
+        (7, "http://d.net/de/index.html", '<link rel=canonical href="http://x.com/de/2">'),
+        (8, "http://e.net/a", '<meta http-equiv="refresh" content="0; url=a?x=1&amp;copy=2">'),
+        (9, "http://e.net/a?x=1&copy=2", '<link rel="canonical" href="?id=2&copy=3">'),
+        (10, "http://e.net/a?id=2&copy=3", '<link rel="canonical" href="http://x.com/de/3?a&#61;1">'),
+        (11, "http://f.net/a/b", '<base href="http://x.com/de/"><link rel="canonical" href="4">'),
+        (12, "http://g.net/", '<link rel="canonical" href="http://[x"><link rel="canonical" href="mailto:a">'),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     targets = urls.named_addresses(F.col("url"), F.col("html"))
     links = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target"))
     found = {r["page_id"]: r for r in urls.judge(pages, links, "page_id", "url", urls.RULES).collect()}
     assert [found[i]["verdict"] for i in range(1, 6)] == ["allow", "block", "block", "allow", "block"]
+    assert [found[i]["verdict"] for i in range(6, 13)] == ["block"] * 6 + ["allow"]
     assert (found[5]["host"], found[5]["path"], found[5]["rule"]) == ("www.example.org", "/en/12", "example.org/en/1")
 
 
