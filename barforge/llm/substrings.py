@@ -1,18 +1,14 @@
 """Removal of passages that an earlier document already has.
 
-Documents are parsed against all earlier ones in the manner of relative
-Lempel-Ziv compression: a document is a row of factors, stretches of words that
-some reference block, an earlier document, also has. Factors of at least
-``window`` words are duplicates.
+Every run of ``window`` words is compared with those of all other documents by
+its 64-bit hash, so two different runs with one hash would count as the same.
 
-1. Index. Of every ``window`` words the 5 words with the smallest hash are an
+1. Entries. Of every ``window`` words the 5 words with the smallest hash are an
    entry, about one entry for five words. Two documents that share a
-   window share its entry, so an entry that only one document has starts no factor.
-2. Factors. For windows with a shared entry, the whole window is looked up
-   among those of all documents. A factor grows word by word as long as the
-   next window also stands in an earlier document, which need not be the same
-   one: at the boundary of two reference blocks the windows that reach across are looked up too.
-3. The words under a factor are removed.
+   window share its entry, so windows whose entry only one document has are not looked up.
+2. Windows. The hashes of the others are looked up among those of all documents.
+3. The words under a window that an earlier document has are removed. Windows
+   overlap, so a longer passage goes as a whole, also if its parts stand in different documents.
 
 A passage may stand in any share of the documents. Occurrences that meet in one
 batch are settled there, and only one of them is sent on to be compared with other batches.
