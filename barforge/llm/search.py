@@ -78,6 +78,10 @@ def top_inner_products(vectors: DataFrame, key: str, vector: str, is_query: str,
     candidate for itself. Only vectors of the same length are compared, and
     vectors that are null or have null or non-finite parts take no part. Ties
     go to the smaller key. Scores are exact for whole numbers below 2^53.
+
+    Rows that share a key are one item with several vectors: it is found once
+    for a query, with the highest product of any of its vectors and the query's.
+    It asks with the vectors of those of its rows that are queries.
     """
     whole = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).select(
         F.col(key).cast("long").alias("id"),
@@ -86,7 +90,18 @@ def top_inner_products(vectors: DataFrame, key: str, vector: str, is_query: str,
     )
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = whole.where(sound).withColumn("size", F.size("v"))
-    rows, asking = whole.agg(F.count("*"), F.count_if("asks")).first()
+
+    def amounts():
+        """Rows, queries, and the most rows that share a key."""
+        items = whole.groupBy("id").agg(F.count("*").alias("rows"), F.count_if("asks").alias("asking"))
+        return [n or 0 for n in items.agg(F.sum("rows"), F.sum("asking"), F.max("rows")).first()]
+
+    rows, asking, most = amounts()
+    if most > 1:
+        whole = whole.distinct()
+        rows, asking, most = amounts()
+    # So many best rows are sure to hold the k best items.
+    depth = k * max(most, 1)
     shards, blocks = -(-rows // SHARD) or 1, -(-asking // BLOCK) or 1
 
     def numbers(count):
@@ -103,12 +118,13 @@ def top_inner_products(vectors: DataFrame, key: str, vector: str, is_query: str,
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         own, ids = asked["id"].to_numpy(), held["id"].to_numpy()
         ask, hold = np.stack(asked["v"].to_list()), np.stack(held["v"].to_list())
-        # One pilot may be the query itself, so its k + 1st best score is sure to be reached.
+        # Some pilots may be the query itself, but k other items are sure to reach this score.
+        reached = depth + max(most, 1)
         known = [p for p in pilots if len(p) == ask.shape[1]]
         least = np.full(len(ask), -np.inf)
-        if len(known) > k:
-            least = np.partition(ask @ np.stack(known).T, -(k + 1), axis=1)[:, -(k + 1)]
-        best = Best(len(ask), k, least)
+        if len(known) >= reached:
+            least = np.partition(ask @ np.stack(known).T, -reached, axis=1)[:, -reached]
+        best = Best(len(ask), depth, least)
         for start in range(0, len(ask), 2_000):
             visit(hold, ids, ask, own, np.arange(start, min(start + 2_000, len(ask))), best)
         found = best.scores > -np.inf
@@ -120,6 +136,8 @@ def top_inner_products(vectors: DataFrame, key: str, vector: str, is_query: str,
     found = queries.groupBy(place).cogroup(candidates.groupBy(place)).applyInPandas(
         search, "query_id long, id long, score double"
     )
+    if most > 1:
+        found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -133,6 +133,18 @@ def test_search_equals_all_products(spark):
         assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in order]
 
 
+def test_search_finds_repeated_rows_once(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in draw.integers(-9, 9, 6)]) for i in range(700)]
+    rows += rows[:100] + [(i, [float(x) for x in draw.integers(-9, 9, 6)]) for i in range(0, 700, 7)]
+    best = search.top_inner_products(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", "id % 50 = 0", 5)
+    found = {(r["query_id"], r["rank"]): (r["id"], r["score"]) for r in best.collect()}
+    ids, products = np.array([i for i, _ in rows]), np.array([v for _, v in rows]) @ np.array([v for _, v in rows]).T
+    for q in range(0, 700, 50):
+        order = sorted((-float(products[ids == q][:, ids == i].max()), i) for i in range(700) if i != q)[:5]
+        assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in order]
+
+
 def test_url_decisions_reach_aliases(spark):
     rows = [
         (1, "http://a.net/x", '<link rel="canonical" href="http://b.org/y">'),
