@@ -33,12 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id count as one. Rows without an id stay.
+    Different texts stay even if they share an id. Documents without an id stay
+    only where no near copy has one, and one of each group.
     """
-    groups = simhash.near_duplicates(docs, "text", "doc_id", shingle=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows, "text", "_row", shingle=3, max_bits=2).select("_row", "component_id").distinct()
+    ids = rows.select("_row", "doc_id").distinct()
+    by_id = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
+    first = groups.join(ids, "_row").groupBy("component_id").agg(F.min(by_id).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barforge.llm import bpe, components, fingerprints, languages, packing, search, sharding, simhash, substrings, toxicity, urls
 from pyspark.sql import functions as F
 
@@ -69,6 +70,14 @@ def test_near_copies_equal_all_pairs(spark, folder):
     assert [found.get(i, i) for i in range(len(signed))] == root
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    one, two, three, four = texts(seed=8, count=4)
+    rows = [(1, one), (1, two), (1, two), (2, one), (None, one), (None, three), (None, three), (3, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (1, two), (0, three), (3, four)])
+
+
 def test_near_copies_of_documents(spark, folder):
     groups = rows_by_id(simhash.group_near_copies(spark, folder))
     assert groups[40 * 7]["component_id"] == groups[41 * 7]["component_id"] == 3 * 7
