@@ -1,5 +1,6 @@
 """Scheduling and sending of requests, constituent fallbacks and packet files, on rows made up for the tests."""
 
+import re
 from collections import defaultdict
 from datetime import date, datetime, timezone
 
@@ -30,6 +31,12 @@ def test_requests_are_spread_evenly(spark):
     assert sum(counts) == 19 and max(counts) - min(counts) <= 5
 
 
+def test_no_task_orders_all_jobs(spark):
+    plan = schedule.schedule_requests(_windows(spark, {"A": 2, "B": 1}), KEYS)._jdf.queryExecution().optimizedPlan().toString()
+    unpartitioned = re.findall(r"windowspecdefinition\(\S+ (?:ASC|DESC).*", plan)
+    assert unpartitioned and not any("ticker" in window for window in unpartitioned)
+
+
 def test_every_attempt_is_landed(spark):
     def transport(url, key_id, seen=defaultdict(int)):
         ticker = url.split("/ticker/")[1].split("/")[0]
