@@ -11,6 +11,7 @@ each number its place.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from functools import lru_cache
@@ -18,11 +19,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barforge.llm.bpe import Remembered, tokenizer_file
+from barforge.llm.bpe import Remembered, byte_characters, tokenizer_file
 from barforge.llm.tables import numbered, staged
 
 SEQUENCE = 2048
@@ -142,12 +144,35 @@ def places(contents: list[tuple[int, list]]) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _word_ids(content: str) -> Remembered:
+    """Ids of a stretch of text without spaces, as little-endian 32-bit numbers.
+
+    Printable ASCII and composed Latin letters only need lower-casing and the
+    file's own split pattern, so just the merges of pieces not seen before run
+    in the library. Everything else goes through the whole tokenizer.
+    """
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Remembered(
-        lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-    )
+    file = json.loads(content)
+    added = "|".join(regex.escape(token["content"]) for token in file["added_tokens"])
+    plain = regex.compile(f"(?!.*(?:{added}))[!-~À-įı-ſ]*").fullmatch
+    split = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    symbols, merge = byte_characters(), tokenizer.model.tokenize
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def piece_ids(piece: str) -> bytes:
+        return b"".join([packed[token.id] for token in merge(piece.encode().decode("latin-1").translate(symbols))])
+
+    pieces = Remembered(piece_ids)
+
+    def encode(word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return pieces[word.lower()]
+        if plain(word):
+            return b"".join([pieces[piece] for piece in split(word.lower())])
+        return b"".join([packed[i] for i in tokenizer.encode(word, add_special_tokens=False).ids])
+
+    return Remembered(encode)
 
 
 def tokenized(docs: DataFrame, key: str, text: str, content: str, sequence: int = SEQUENCE) -> DataFrame:
