@@ -182,6 +182,10 @@ def masked(text: str, spans: str) -> Column:
     )
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -191,5 +195,5 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = docs.select("doc_id", personal_data("text").alias("spans"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [_count(plain, kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
