@@ -8,6 +8,7 @@ from barforge.operators import progress as prog
 from barforge.plans.defaults import TIMEFRAME
 from barforge.schemas import PROGRESS
 from barforge.sources.tables import read_table, table_path
+from barforge.streaming import heartbeat
 from barforge.streaming import responses as rs
 from barforge.streaming import ticks as ts
 from barforge.workspace import job_dir
@@ -31,8 +32,9 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heartbeat of the load: cumulative job and bar counts per run date and 15-minute interval."""
-    run = ingest(spark, data_dir, "stream_run_metrics")
-    return spark.read.parquet(run.metrics).select("run_date", "interval_start", "done", "success", "failed", "bars")
+    out = job_dir(spark, "stream_run_metrics", data_dir)
+    heartbeat.run_heartbeat_stream(spark, table_path(data_dir, "bar_responses"), out)
+    return heartbeat.run_metrics(spark, out)
 
 
 def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 Each micro-batch (``foreachBatch``) does replay-safe work only:
 
-1. the batch's rows are written under ``landed/batch_id=N`` (a replayed batch
-   overwrites its own folder);
-2. the jobs the batch touches, and every landed job of the same instruments
-   whose range overlaps them, are judged again from all their landed rows;
-3. for every instrument-day those jobs cover, the bar table is set to the bars
-   of the successful job with the latest run_date (then the later to_day)
-   having bars that day, replacing the whole day;
-4. job outcomes are recorded, progress advances by ``max`` (never back) and the
-   run heartbeat is refreshed for the run dates touched.
-
-The work per batch grows with the instruments and days it touches, not with
-the history already landed.
+1. the batch's rows are written under ``landed/batch_id=N``, in buckets by
+   instrument (a replayed batch overwrites its own folder);
+2. all landed jobs of the instruments that the batch touches are judged again;
+   only those instruments' buckets are read;
+3. the bar table gets the right bars on every day that a touched job covers or
+   ever delivered bars for: those of the successful job with the latest
+   run_date (then the later to_day) having bars that day. A job that no longer
+   succeeds thus leaves nothing behind;
+4. job outcomes are recorded, and progress advances by ``max`` (never back).
+
+The heartbeat of a load is a stream of its own, see ``streaming/heartbeat.py``.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from barforge.functions.timebuckets import bucket_start, utc_date
+from barforge.functions.timebuckets import utc_date
 from barforge.operators import jobs
 from barforge.operators import progress as prog
 from barforge.operators.bars import INSTRUMENT
@@ -31,35 +30,21 @@ from barforge.schemas import BAR_RESPONSES, PROGRESS
 from barforge.sinks.bar_store import STORE_PARTITIONS, read_store, upsert_bars
 from barforge.sources import responses as rsp
 from barforge.sources.tables import stream_parquet
+from barforge.workspace import latest_batch, stored
 
-INTERVAL_MS = 15 * 60_000
-_LANDED = StructType(list(BAR_RESPONSES.fields) + [StructField("batch_id", LongType())])
+#: Landed rows are kept in so many buckets by instrument.
+BUCKETS = 64
+_LANDED = StructType([*BAR_RESPONSES.fields, StructField("bucket", IntegerType())])
 _SERIES = [*INSTRUMENT, "timeframe"]
-OUTCOME_TABLE_COLUMNS = [*jobs.JOB_KEY, "run_date", "ok", "date_range", "bars", "reason", "key_id", "last_day", "completed_at"]
+OUTCOME_TABLE_COLUMNS = [*jobs.JOB_KEY, "run_date", "ok", "date_range", "bars", "reason", "key_id", "last_day"]
+STORED_COLUMNS = ["source", "asset_class", "ticker", "timeframe", "t", "o", "h", "l", "c", "v", "vw", "n"]
 
 
-def run_metrics(outcomes: DataFrame) -> DataFrame:
-    """Cumulative done/success/failed jobs and bars per run date and 15-minute interval.
-
-    A job completes at the greatest fetched_at of its rows; intervals without
-    a completion give no row.
-    """
-    interval = bucket_start(F.unix_millis("completed_at"), "15min")
-    per = outcomes.groupBy("run_date", interval.alias("_i")).agg(
-        F.count(F.lit(1)).alias("_done"),
-        F.count_if("ok").alias("_success"),
-        F.count_if(~F.col("ok")).alias("_failed"),
-        F.sum(F.when(F.col("ok"), F.col("bars")).otherwise(F.lit(0))).alias("_bars"),
-    )
-    so_far = Window.partitionBy("run_date").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
-    return per.select(
-        "run_date",
-        F.timestamp_millis("_i").alias("interval_start"),
-        F.sum("_done").over(so_far).cast("long").alias("done"),
-        F.sum("_success").over(so_far).cast("long").alias("success"),
-        F.sum("_failed").over(so_far).cast("long").alias("failed"),
-        F.sum("_bars").over(so_far).cast("long").alias("bars"),
-    )
+def rows_of(spark: SparkSession, landed: str, touched: DataFrame) -> DataFrame:
+    """All landed rows of the instruments in ``touched``, read from their buckets alone."""
+    buckets = [row["bucket"] for row in touched.select("bucket").distinct().collect()]  # at most BUCKETS numbers
+    rows = spark.read.schema(_LANDED).parquet(landed).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
+    return rows.join(touched.select(*_SERIES).distinct(), _SERIES, "left_semi")
 
 
 class ResponseIngest:
@@ -69,108 +54,48 @@ class ResponseIngest:
         self.spark = spark
         self.out = out.rstrip("/")
         self.initial_progress = initial_progress
-
-    # Table locations.
-    @property
-    def landed(self) -> str:
-        return f"{self.out}/landed"
-
-    @property
-    def bars(self) -> str:
-        return f"{self.out}/bars"
-
-    @property
-    def outcomes(self) -> str:
-        return f"{self.out}/outcomes"
-
-    @property
-    def progress(self) -> str:
-        return f"{self.out}/progress"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.out}/metrics"
-
-    def _snapshots(self, path: str, schema: StructType) -> DataFrame | None:
-        from barforge.workspace import path_exists
-
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema(StructType(list(schema.fields) + [StructField("batch_id", LongType())])).parquet(path)
+        self.landed, self.bars = f"{self.out}/landed", f"{self.out}/bars"
+        self.outcomes, self.progress = f"{self.out}/outcomes", f"{self.out}/progress"
 
     def latest_progress(self, before: int | None = None) -> DataFrame:
-        snaps = self._snapshots(self.progress, PROGRESS)
-        if snaps is not None and before is not None:
-            snaps = snaps.where(F.col("batch_id") < before)
-        if snaps is None:
-            return self.initial_progress
-        last = snaps.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return self.initial_progress
-        return snaps.where(F.col("batch_id") == last).drop("batch_id")
+        folder = latest_batch(self.spark, self.progress, before)
+        return self.spark.read.schema(PROGRESS).parquet(folder) if folder else self.initial_progress
 
     def latest_outcomes(self) -> DataFrame:
-        from barforge.operators.jobs import JOB_KEY
-
-        snaps = self.spark.read.parquet(self.outcomes)
-        newest = Window.partitionBy(*JOB_KEY).orderBy(F.col("batch_id").desc())
-        return snaps.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
+        """The last outcome of every landed job."""
+        newest = Window.partitionBy(*jobs.JOB_KEY).orderBy(F.col("batch_id").desc())
+        return (
+            self.spark.read.parquet(self.outcomes).withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.landed)
-        )
-        landed = spark.read.schema(_LANDED).parquet(self.landed).drop("batch_id")
-        touched = batch.select(*jobs.JOB_KEY).distinct()
-        touched.write.mode("overwrite").parquet(f"{self.out}/_touched/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{self.out}/_touched/batch_id={batch_id}")
+        spark, folder = self.spark, f"batch_id={batch_id}"
+        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64(*_SERIES), F.lit(BUCKETS)).cast("int"))
+        stored(bucketed, f"{self.landed}/{folder}", "bucket")
+        arrived = spark.read.schema(_LANDED).parquet(f"{self.landed}/{folder}")
+        touched = stored(arrived.select(*jobs.JOB_KEY, "bucket").distinct(), f"{self.out}/_touched/{folder}")
         if touched.isEmpty():
             return
         # All landed jobs of the touched instruments: any of them may have bars on a day that changes.
-        rows = landed.join(touched.select(*_SERIES).distinct(), _SERIES, "left_semi")
-        ranked = jobs.rank_attempts(rsp.classify(rows))
-        judged = jobs.judge_windows(ranked.where(F.col("final"))).checkpoint()
-        completed = rows.groupBy(*jobs.JOB_KEY).agg(F.max("fetched_at").alias("completed_at"))
-        outcomes = jobs.job_outcomes(judged).join(completed, jobs.JOB_KEY, "left").select(*OUTCOME_TABLE_COLUMNS)
-        (
-            outcomes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.outcomes)
-        )
-        outcomes = spark.read.parquet(f"{self.outcomes}/batch_id={batch_id}")
+        ranked = jobs.rank_attempts(rsp.classify(rows_of(spark, self.landed, touched)))
+        attempts = stored(ranked.drop("unique_row", "attempts"), f"{self.out}/_attempts")
+        judged = jobs.judge_windows(attempts.where("final"))
+        outcomes = stored(jobs.job_outcomes(judged).select(*OUTCOME_TABLE_COLUMNS), f"{self.outcomes}/{folder}")
 
         ok_jobs = outcomes.where("ok").select(*jobs.JOB_KEY, "run_date")
         bars = jobs.assembled_bars(judged).drop("run_date").join(ok_jobs, jobs.JOB_KEY).withColumn("day", utc_date(F.col("t")))
-        # Instrument-days the touched jobs cover or have bars on, and the winning job's bars on each.
         covered = touched.select(*_SERIES, F.explode(F.sequence("from_day", "to_day")).alias("day"))
-        delivered = bars.join(touched, jobs.JOB_KEY, "left_semi").select(*_SERIES, "day")
-        days = covered.union(delivered).distinct()
-        bars = bars.join(days, [*_SERIES, "day"], "left_semi")
+        bar_days = F.array_distinct(F.transform("bars", lambda bar: utc_date(bar["t"])))
+        delivered = attempts.join(touched, jobs.JOB_KEY, "left_semi").select(*_SERIES, F.explode(bar_days).alias("day"))
         day_key = [*_SERIES, "day"]
-        rank = F.struct("run_date", "to_day", "from_day")
-        winners = bars.select(*day_key, "run_date", "to_day", "from_day").distinct().groupBy(*day_key).agg(
-            F.max(rank).alias("w")
-        ).select(*day_key, "w.run_date", "w.to_day", "w.from_day")
-        winning = bars.join(winners, [*day_key, "run_date", "to_day", "from_day"], "left_semi")
+        days = stored(covered.union(delivered).distinct(), f"{self.out}/_days")
+        bars = bars.join(days, day_key, "left_semi")
+        best = Window.partitionBy(*day_key).orderBy(F.desc("run_date"), F.desc("to_day"), F.desc("from_day"))
+        winning = bars.withColumn("_rank", F.rank().over(best)).where("_rank = 1")
         upsert_bars(spark, winning.select(*STORED_COLUMNS), self.bars, clear=days.select(*STORE_PARTITIONS, "ticker"))
 
         # Progress moves only after the bars are committed, and only forward.
-        advanced = prog.advance_progress(self.latest_progress(before=batch_id), outcomes)
-        advanced.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.progress)
-
-        run_dates = outcomes.select("run_date").distinct()
-        current = self.latest_outcomes().join(run_dates, "run_date", "left_semi")
-        run_metrics(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "run_date"
-        ).parquet(self.metrics)
-
-
-STORED_COLUMNS = ["source", "asset_class", "ticker", "timeframe", "t", "o", "h", "l", "c", "v", "vw", "n"]
+        stored(prog.advance_progress(self.latest_progress(before=batch_id), outcomes), f"{self.progress}/{folder}")
 
 
 def start_response_stream(
@@ -200,8 +125,6 @@ def run_response_stream(
     ingest = ResponseIngest(spark, out, initial_progress)
     query = start_response_stream(spark, landing_path, ingest, f"{out.rstrip('/')}/_checkpoint", max_files_per_trigger)
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return ingest
 
 

@@ -74,6 +74,13 @@ def written_tables(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
 
 
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The folder ``batch_id=N`` of the greatest N (under ``before``) that a stream has written to the end."""
+    batches = [int(name.removeprefix("batch_id=")) for name in written_tables(spark, path) if name.startswith("batch_id=")]
+    batches = [batch for batch in batches if before is None or batch < before]
+    return f"{path}/batch_id={max(batches)}" if batches else None
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created (never an input path)."""
     if "/_staging/" not in path:

@@ -10,8 +10,9 @@ from barforge.operators import jobs
 from barforge.plans.exports import latest_day_bars
 from barforge.schemas import BAR_RESPONSES, TICKS
 from barforge.sinks import files
-from barforge.sinks.bar_store import read_store, upsert_bars
+from barforge.sinks.bar_store import read_store, stored_days, upsert_bars
 from barforge.sources import responses as rsp
+from barforge.streaming import heartbeat
 from barforge.streaming import responses as rs
 from barforge.streaming import ticks as ts
 
@@ -99,6 +100,60 @@ def test_response_stream_resumes_and_equals_batch(spark, out_dir):
     assert {r.last_day for r in ingest.latest_progress().collect()} == {d(2024, 1, 4)}
 
 
+EMPTY_PROGRESS = "source string, asset_class string, ticker string, timeframe string, legacy boolean, last_day date"
+
+
+def test_job_that_fails_later_leaves_no_bar(spark, out_dir):
+    """Its first answer also holds a bar far outside its range, which must go as well."""
+    first, later = _responses([(date(2024, 1, 3), date(2024, 1, 2), date(2024, 1, 2), 200, 2), (date(2024, 1, 4), date(2024, 1, 2), date(2024, 1, 2), 500, 0)])
+    far = T0 - 40 * DAY
+    first = (*first[:15], first[15].replace('"results":[', f'"results":[{{"t":{far},"o":1,"h":1,"l":1,"c":1,"v":1}},'), None)
+    other = _responses([(date(2024, 1, 3), date(2024, 1, 2), date(2024, 1, 2), 200, 1)], ticker="BBB")
+    landing, progress = f"{out_dir}/landing", spark.createDataFrame([], EMPTY_PROGRESS)
+    left = []
+    for rows in ([first, *other], [later]):
+        spark.createDataFrame(rows, BAR_RESPONSES).coalesce(1).write.mode("append").parquet(landing)
+        ingest = rs.run_response_stream(spark, landing, f"{out_dir}/stream", progress)
+        left.append(sorted((r.ticker, r.t) for r in rs.final_bars(ingest).collect()))
+    assert left == [[("AAA", far), ("AAA", T0 + DAY), ("AAA", T0 + DAY + 3_600_000), ("BBB", T0 + DAY)], [("BBB", T0 + DAY)]]
+    assert {r.ticker: r.ok for r in ingest.latest_outcomes().collect()} == {"AAA": False, "BBB": True}
+
+
+def test_response_batch_reads_only_its_buckets(spark, out_dir):
+    rows = [r for i in range(30) for r in _responses([(date(2024, 1, 3), date(2024, 1, 2), date(2024, 1, 2), 200, 1)], ticker=f"T{i}")]
+    spark.createDataFrame(rows, BAR_RESPONSES).coalesce(1).write.parquet(f"{out_dir}/landing")
+    ingest = rs.run_response_stream(spark, f"{out_dir}/landing", f"{out_dir}/stream", spark.createDataFrame([], EMPTY_PROGRESS))
+    landed = spark.read.parquet(ingest.landed)
+    one = landed.where("ticker = 'T7'").select(*jobs.JOB_KEY, "bucket")
+    read = rs.rows_of(spark, ingest.landed, one)
+    assert [r.ticker for r in read.collect()] == ["T7"]
+    scan = next(line for line in read._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters: [" in line)
+    assert "bucket" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_heartbeat_counts_each_job_once_across_restarts(spark, out_dir):
+    """One job fails and then succeeds, another is landed twice; each run reads only what has landed since."""
+    days = (date(2024, 1, 2), date(2024, 1, 2))
+    failed, ok = _responses([(date(2024, 1, 3), *days, 500, 0), (date(2024, 1, 3), *days, 200, 3)])
+    other = _responses([(date(2024, 1, 3), *days, 500, 0)], ticker="BBB")
+    seen = []
+    for rows in ([failed, *other], [ok, *other]):
+        spark.createDataFrame(rows, BAR_RESPONSES).coalesce(1).write.mode("append").parquet(f"{out_dir}/landing")
+        heartbeat.run_heartbeat_stream(spark, f"{out_dir}/landing", f"{out_dir}/beat")
+        seen.append([tuple(r)[2:] for r in heartbeat.run_metrics(spark, f"{out_dir}/beat").collect()])
+    assert seen == [[(2, 0, 2, 0)], [(2, 1, 1, 3)]]
+
+
+def test_merge_reads_only_the_days_it_touches(spark, out_dir):
+    store = f"{out_dir}/store"
+    upsert_bars(spark, _bars(spark, [_row("AAA", T0 + i * DAY, 1.0) for i in range(0, 400, 5)]), store)
+    two = stored_days(spark, store, [date(2024, 1, 1), date(2024, 12, 31)])
+    scan = two._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and "day" in scan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    upsert_bars(spark, _bars(spark, [_row("AAA", T0, 2.0), _row("AAA", T0 + 365 * DAY, 2.0)]), store)
+    assert read_store(spark, store).where("o = 2").count() == 2 and read_store(spark, store).count() == 80
+
+
 def test_tick_stream_resumes_and_equals_batch(spark, out_dir):
     def tick(seq, ms, landed_after_ms, size=1):
         received = datetime.fromtimestamp((ms + landed_after_ms) / 1000, tz=timezone.utc)
