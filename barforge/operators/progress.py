@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barforge.functions.text import strip_space
 from barforge.functions.timebuckets import day_end_ms, day_start_ms
 from barforge.functions.timeframes import Timeframe
+from barforge.sources.responses import one_value
 
 DEFAULT_SOURCE = "massive"
 DEFAULT_CLASS = "stocks"
@@ -54,7 +55,7 @@ def snapshot_entries(snapshot: DataFrame) -> DataFrame:
     entries = F.try_variant_get(doc, "$", "map<string,variant>")
     valid = F.coalesce(
         F.schema_of_variant(doc).startswith("OBJECT")
-        & F.regexp_like(F.col("body"), F.lit(r"\}\s*$"))
+        & one_value(F.col("body"))
         & F.forall(F.map_values(entries), lambda v: F.schema_of_variant(v) == "STRING"),
         F.lit(False),
     )

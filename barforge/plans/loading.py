@@ -10,7 +10,7 @@ snapshot. Rerunning a day therefore plans, writes and saves the same again.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,7 @@ from barforge.functions.timebuckets import day_end_ms, day_start_ms
 from barforge.operators import jobs, progress as prog, reports, schedule
 from barforge.operators.bars import distinct_bars
 from barforge.plans import universe
-from barforge.plans.defaults import API_KEYS, AS_OF, BACKFILL_YEARS, TIMEFRAME
-from barforge.schemas import BAR_RESPONSES as BAR_RESPONSES_SCHEMA
+from barforge.plans.defaults import API_KEYS, AS_OF, BACKFILL_YEARS, BROKEN_AT, TIMEFRAME
 from barforge.schemas import BAR_VALUES, PROGRESS
 from barforge.sinks.bar_store import read_store, upsert_bars
 from barforge.sources import responses as rsp
@@ -169,9 +168,10 @@ def progress_migration(
     return per_target
 
 
-def _classified_for(spark: SparkSession, data_dir: str, windows: DataFrame) -> DataFrame:
+def recorded_for(spark: SparkSession, data_dir: str, windows: DataFrame) -> DataFrame:
+    """Landed responses of the given windows."""
     landed = read_table(spark, data_dir, "bar_responses")
-    return rsp.classify(landed.join(windows.select(*jobs.WINDOW_KEY), jobs.WINDOW_KEY, "left_semi"))
+    return landed.join(windows.select(*jobs.WINDOW_KEY), jobs.WINDOW_KEY, "left_semi")
 
 
 def judged_attempts(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
@@ -190,10 +190,7 @@ def replay_responses(
     """The final landed attempt of each planned window, in place of fetching it again."""
     out = job_dir(spark, "replay_responses", data_dir)
     windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe)
-    landed = read_table(spark, data_dir, "bar_responses").join(
-        windows.select(*jobs.WINDOW_KEY), jobs.WINDOW_KEY, "left_semi"
-    )
-    ranked = jobs.rank_attempts(landed.withColumn("bars", F.lit(None)))
+    ranked = jobs.rank_attempts(recorded_for(spark, data_dir, windows).withColumn("bars", F.lit(None)))
     finals = ranked.where("final").select(*jobs.WINDOW_KEY, "response_id", "attempts", "http_status", "body")
     joined = windows.join(finals, jobs.WINDOW_KEY, "left")
     return joined.select(
@@ -240,22 +237,80 @@ def daily_load_responses(
 ) -> DataFrame:
     """One daily load cycle over landed vendor responses; returns one outcome per planned job.
 
-    Responses of planned windows that fail to decode are written to a quarantine table.
+    Responses of planned windows that are not kept are written to a quarantine
+    table as they landed, with their disposition and reason.
     """
     out = out or job_dir(spark, "daily_load_responses", data_dir)
     label = f"{timeframe}/{as_of.isoformat()}"
     progress = saved_progress(spark, out, as_of, timeframe) or imported_progress(spark, data_dir, timeframe)
     windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe, progress)
-    classified = _classified_for(spark, data_dir, windows)
-    classified.where(F.col("disposition") != rsp.KEEP).drop("bars").write.mode("overwrite").parquet(
-        f"{out}/quarantine/{label}"
-    )
+    recorded = recorded_for(spark, data_dir, windows)
+    classified = rsp.classify(recorded)
+    refused = classified.where(F.col("disposition") != rsp.KEEP).select("response_id", "disposition", "reason").distinct()
+    recorded.join(refused, "response_id").write.mode("overwrite").parquet(f"{out}/quarantine/{label}")
     ranked = jobs.rank_attempts(classified)
     judged = stored(jobs.judge_windows(ranked.where(F.col("final"))), f"{out}/judged")
     outcomes, _ = load_cycle(spark, windows, judged, progress, out, label)
     return outcomes.select(*LOAD_COLUMNS)
 
 
+def load_run(
+    spark: SparkSession, windows: DataFrame, recorded: DataFrame, progress: DataFrame, out: str, run: int
+) -> DataFrame:
+    """Run number ``run`` of a load: request what no earlier run finished, and save the jobs that are done.
+
+    ``recorded`` answers the requests. Answers go to ``out/requests/run=N`` with
+    their decoded bars; a window is finished once its final attempt was kept or
+    skipped. Jobs saved by an earlier run are left alone. Returns the progress
+    after the run; a run that is repeated starts from the same and saves the same.
+    """
+    finals = None
+    if run > 1:
+        earlier = spark.read.parquet(f"{out}/requests").where(F.col("run") < run)
+        finals = earlier.where(F.col("disposition").isin(rsp.KEEP, rsp.SKIP))
+        recorded = recorded.join(finals.select(*jobs.WINDOW_KEY), jobs.WINDOW_KEY, "left_anti")
+    answered = jobs.rank_attempts(rsp.classify(recorded)).where("final").drop("final", "unique_row", "attempts")
+    answered = stored(answered, f"{out}/requests/run={run}").withColumn("run", F.lit(run))
+    judged = jobs.judge_windows(finals.unionByName(answered) if finals is not None else answered)
+    open_windows = windows
+    if run > 1:
+        saved = saved_jobs(spark, out).where(F.col("run") < run)
+        open_windows = windows.join(saved, jobs.JOB_KEY, "left_anti")
+    _, advanced = load_cycle(spark, open_windows, judged, progress, out, f"run={run}")
+    return advanced
+
+
+def saved_jobs(spark: SparkSession, out: str) -> DataFrame:
+    """Jobs whose bars a run of the load has saved, and which ``run`` it was."""
+    return spark.read.parquet(f"{out}/outcomes").where("ok").select(*jobs.JOB_KEY, "run")
+
+
+def resume_broken_load(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, broken_at: datetime = BROKEN_AT,
+    backfill_years: int = BACKFILL_YEARS, timeframe: str = TIMEFRAME, out: str | None = None,
+) -> DataFrame:
+    """Resume a load that broke off while fetching: only requests that it had not finished are sent.
+
+    Recorded responses stand in for the vendor. The first run receives those of
+    first windows until ``broken_at``. One row per planned window: the run that
+    finished it, the response it is judged by, and the run that saved its job.
+    """
+    out = out or job_dir(spark, "resume_broken_load", data_dir)
+    progress = imported_progress(spark, data_dir, timeframe)
+    windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe, progress)
+    recorded = recorded_for(spark, data_dir, windows)
+    until_broken = recorded.where((F.col("chunk") == 0) & (F.col("fetched_at") < F.lit(broken_at)))
+    progress = load_run(spark, windows, until_broken, progress, out, 1)
+    load_run(spark, windows, recorded, progress, out, 2)
+    requests = spark.read.parquet(f"{out}/requests")
+    finished_first = requests.where((F.col("run") == 1) & F.col("disposition").isin(rsp.KEEP, rsp.SKIP))
+    judged_by = finished_first.unionByName(requests.where("run = 2")).select(*jobs.WINDOW_KEY, "run", "response_id")
+    saved = saved_jobs(spark, out).withColumnRenamed("run", "saved_run")
+    return windows.join(judged_by, jobs.WINDOW_KEY, "left").join(saved, jobs.JOB_KEY, "left").select(
+        *WINDOW_COLUMNS, F.coalesce("run", F.lit(2)).alias("run"), "response_id", "saved_run"
+    )
+
+
 def load_minute_cycle(
     spark: SparkSession, data_dir: str, targets: DataFrame, progress: DataFrame, out: str,
     as_of: date, backfill_years: int, timeframe: str,
@@ -403,12 +458,12 @@ def fetch_responses(
     """Request every planned window from the vendor and land each attempt.
 
     ``transport`` performs the HTTP request; without one the offline transport
-    is used, which lands a transport error per attempt.
+    is used, which lands a transport error per attempt. A day that is run again
+    with the same ``out`` only sends requests that have no answer there.
     """
     from barforge.sources import fetch
 
     out = out or job_dir(spark, "fetch_responses", data_dir)
     windows = plan(spark, data_dir, out, as_of, backfill_years, timeframe)
-    landed = fetch.fetch_windows(windows, as_of, key_ids, transport or fetch.offline_transport)
-    landed.write.mode("overwrite").partitionBy("run_date").parquet(f"{out}/landed")
-    return spark.read.schema(BAR_RESPONSES_SCHEMA).parquet(f"{out}/landed")
+    landing = f"{out}/landed/{timeframe}/{as_of.isoformat()}"
+    return fetch.fetch_windows(windows, as_of, key_ids, landing, transport or fetch.offline_transport)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.text import normalize_symbol, strip_space
+from barforge.sources.responses import one_value
 
 # One CSV field: a double-quoted field (quotes inside doubled) or plain text
 # without commas or quotes. A record is fields separated by commas.
@@ -130,7 +131,7 @@ def _results_tickers(body: Column, active_only: bool) -> Column:
 
 def _is_object(body: Column) -> Column:
     doc = F.try_parse_json(body)
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & F.regexp_like(body, F.lit(r"\}\s*$")), F.lit(False))
+    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & one_value(body), F.lit(False))
 
 
 def _has_results_array(body: Column) -> Column:
@@ -227,7 +228,7 @@ def symbol_lists(pages: DataFrame) -> DataFrame:
     items = F.try_variant_get(doc, "$", "array<variant>")
     json_ok = F.coalesce(
         F.schema_of_variant(doc).startswith("ARRAY")
-        & F.regexp_like(F.col("body"), F.lit(r"\]\s*$"))
+        & one_value(F.col("body"))
         & F.forall(items, lambda e: F.schema_of_variant(e) == "STRING"),
         F.lit(False),
     )

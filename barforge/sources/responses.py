@@ -74,6 +74,16 @@ def one_object(body: Column) -> Column:
     return braces & ~several
 
 
+def one_value(body: Column) -> Column:
+    """Whether a text is a single JSON value: parsers of one value ignore whatever follows it.
+
+    A second value breaks the array around it; one behind a closing bracket breaks the outer array.
+    """
+    inner = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    outer = F.json_array_length(F.concat(F.lit("[["), body, F.lit("]]")))
+    return F.coalesce((inner == 1) & (outer == 1), F.lit(False))
+
+
 def results_elements(body: Column) -> tuple[Column, Column]:
     """Whether a body is an object with a results array, and that array's elements as VARIANT values."""
     doc = F.try_parse_json(body)

@@ -1,12 +1,15 @@
 """Scheduling and sending of requests, constituent fallbacks and packet files, on rows made up for the tests."""
 
+import os
 import re
 from collections import defaultdict
 from datetime import date, datetime, timezone
 
-from barforge.operators import schedule, universe
+import pytest
+
+from barforge.operators import progress, schedule, universe
 from barforge.plans import exports
-from barforge.schemas import ASSET_CONFIGS, BAR_RESPONSES, SOURCE_PAGES, WINDOWS
+from barforge.schemas import ASSET_CONFIGS, BAR_RESPONSES, PROGRESS_FILES, SOURCE_PAGES, WINDOWS
 from barforge.sources import fetch, pages
 
 KEYS = ("key1", "key2", "key3")
@@ -37,7 +40,7 @@ def test_no_task_orders_all_jobs(spark):
     assert unpartitioned and not any("ticker" in window for window in unpartitioned)
 
 
-def test_every_attempt_is_landed(spark):
+def test_every_attempt_is_landed(spark, out_dir):
     def transport(url, key_id, seen=defaultdict(int)):
         ticker = url.split("/ticker/")[1].split("/")[0]
         seen[ticker] += 1
@@ -45,14 +48,36 @@ def test_every_attempt_is_landed(spark):
             return None, None, "refused"
         return (429, "", None) if ticker == "BUSY" and seen[ticker] == 1 else (200, '{"status":"OK"}', None)
 
-    landed = fetch.fetch_windows(_windows(spark, {"GOOD": 1, "BUSY": 1, "DOWN": 1}), DAY, KEYS, transport)
-    assert landed.rdd.getNumPartitions() == len(KEYS)
+    landed = fetch.fetch_windows(_windows(spark, {"GOOD": 1, "BUSY": 1, "DOWN": 1}), DAY, KEYS, f"{out_dir}/landed", transport)
     rows = sorted(landed.collect(), key=lambda r: r.attempt)
     got = {t: [r.http_status for r in rows if r.ticker == t] for t in ("GOOD", "BUSY", "DOWN")}
     assert got == {"GOOD": [200], "BUSY": [429, 200], "DOWN": [None] * 3}
     assert {r.key_id for r in rows} == set(KEYS)
 
 
+def test_finished_requests_are_not_sent_again(spark, out_dir):
+    """The task of one key fails before its third request; the load then starts again."""
+    log, broken = f"{out_dir}/sent", f"{out_dir}/broken"
+
+    def transport(url, key_id):
+        with open(log, "a+") as sent:
+            sent.seek(0)
+            if len(sent.readlines()) == 2 and not os.path.exists(broken):
+                open(broken, "w").close()
+                raise ConnectionError("made up for the test")
+            sent.write(url + "\n")
+        return 200, '{"status":"OK"}', None
+
+    windows = _windows(spark, {"AAA": 3, "BBB": 2})
+    with pytest.raises(Exception, match="made up for the test"):
+        fetch.fetch_windows(windows, DAY, ("key1",), f"{out_dir}/landed", transport)
+    assert spark.read.schema(BAR_RESPONSES).parquet(f"{out_dir}/landed").count() == 2
+    for _ in range(2):
+        landed = fetch.fetch_windows(windows, DAY, ("key1",), f"{out_dir}/landed", transport)
+        assert landed.count() == len(open(log).readlines()) == 5
+    assert landed.select("ticker", "chunk").distinct().count() == 5 and landed.schema == BAR_RESPONSES
+
+
 def _page(page_id, kind, body, status=200, group=None, etf=None, market=None, url="u"):
     return (page_id, kind, group, market, etf, 0, status, datetime(2024, 1, 1, tzinfo=timezone.utc), url, body)
 
@@ -79,10 +104,30 @@ def test_symbol_list_files(spark):
         _page(2, "symbol_list", '["ccc"," ","ddd"]', url="/lists/b.JSON"),
         _page(3, "symbol_list", '["ccc",1]', url="/lists/c.json"),
         _page(4, "symbol_list", "AAA", url="/lists/d.csv"),
+        _page(5, "symbol_list", '["ccc"]["ddd"]', url="/lists/e.json"),
     ], SOURCE_PAGES)
     got = sorted((r.page_id, r.position, r.symbol, r.ok) for r in pages.symbol_lists(landed).collect())
     assert got == [(1, 0, "AAA", True), (1, 1, "BBB", True), (2, 0, "CCC", True), (2, 1, "DDD", True),
-                   (3, None, None, False), (4, None, None, False)]
+                   (3, None, None, False), (4, None, None, False), (5, None, None, False)]
+
+
+def test_two_json_values_are_no_document(spark):
+    results = '{"results":[{"ticker":"X:AUSD","active":true}]}'
+    landed = spark.createDataFrame([
+        _page(1, "listing", results + results, market="crypto"), _page(2, "listing", results, market="forex"),
+        _page(3, "etf_holdings", results + results, etf="SPY"), _page(4, "etf_holdings", results, etf="DIA"),
+    ], SOURCE_PAGES)
+    assert {r.market: r.status for r in pages.active_listings(landed).collect()} == {"crypto": "error", "forex": "ok"}
+    holdings = {r.etf: r.status for r in pages.etf_constituents(landed).collect()}
+    assert holdings["SPY"] == "error" and holdings["DIA"] == "ok"
+    entry = '{"massive:stocks:AAA":"2024-01-02"}'
+    for body, fails in ((entry, False), (entry + entry, True)):
+        files = spark.createDataFrame([(1, datetime(2024, 1, 3), "p", body)], PROGRESS_FILES)
+        if fails:
+            with pytest.raises(Exception, match="corrupt"):
+                progress.import_progress(files, "1h").collect()
+        else:
+            assert progress.import_progress(files, "1h").count() == 1
 
 
 def test_packets_are_found_from_the_manifest(spark, out_dir):
