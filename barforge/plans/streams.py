@@ -41,4 +41,4 @@ def stream_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live 1-minute bars from the trade stream; trades more than ten minutes late are set aside."""
     out = job_dir(spark, "stream_tick_bars", data_dir)
     ts.run_tick_stream(spark, table_path(data_dir, "ticks"), out)
-    return spark.read.parquet(f"{out}/bars").select("ticker", "timeframe", "t", "o", "h", "l", "c", "v", "vw", "n")
+    return ts.live_bars(spark, out).select("ticker", "timeframe", "t", "o", "h", "l", "c", "v", "vw", "n")

@@ -3,25 +3,34 @@
 A trade counts for its minute only if some copy of it lands before the minute
 ends plus ten minutes. The rule depends only on each row's own times. Files of
 one hour may be read in any order and in different batches, so no watermark
-decides about trades: each batch stores its trades by hour, and the bars of
-the hours that it brings on-time trades for are rebuilt from all stored trades
-and replaced. The result never depends on how the input is cut into batches,
+decides about trades: each batch stores its trades, and the bars and late
+trades of the hours that it touches are rebuilt from all trades stored for
+those hours. The result never depends on how the input is cut into batches,
 and a batch that is repeated after a stop overwrites its own rows.
 
-Trades without any on-time copy go to a late-trades table, once each.
+Trades lie in one folder a day and hour, or a day where a batch brings many
+hours at once. A batch lists the days it touches and reads the hours it
+touches, however much was stored before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.timebuckets import bucket_start
+from barforge.functions.timebuckets import bucket_start, utc_date
+from barforge.functions.timeframes import MS_PER_DAY
 from barforge.operators.bars import LATE_AFTER_MS, TRADE_KEY, bars_from_trades, late_trades, trades
 from barforge.schemas import TICKS
 from barforge.sources.tables import stream_parquet
+from barforge.workspace import path_exists, stored
 
-_STORED = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in TICKS)}, batch long, on_time boolean, hour long"
+#: A batch with trades of more hours keeps each day's in one folder.
+MANY_HOURS = 48
+_STORED = (
+    f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in TICKS)}, "
+    "hour long, on_time boolean, day date, slot int, batch long"
+)
 
 
 def _tagged(ticks: DataFrame) -> DataFrame:
@@ -30,32 +39,71 @@ def _tagged(ticks: DataFrame) -> DataFrame:
         {
             "on_time": F.unix_micros("received_at") < (minute + F.lit(LATE_AFTER_MS)) * 1000,
             "hour": bucket_start(F.col("ms"), "1h"),
+            "day": utc_date(F.col("ms")),
         }
     )
 
 
-def stored_trades(spark: SparkSession, out: str) -> DataFrame:
-    """Copies of trades that the stream has read, partitioned by batch, timeliness and hour."""
-    return spark.read.schema(_STORED).parquet(f"{out}/trades")
+def _slot(hour: Column) -> Column:
+    return F.hour(F.timestamp_millis(hour))
+
+
+def stored_trades(spark: SparkSession, out: str, days: list[str], hours: list[int]) -> DataFrame:
+    """Copies of trades of the given hours that the stream has read, from the folders of their days."""
+    folders = [f"{out}/trades/on_time=*/day={day}" for day in days]
+    slots = sorted({hour % MS_PER_DAY // 3_600_000 for hour in hours})
+    return (
+        spark.read.schema(_STORED).option("basePath", f"{out}/trades").parquet(*folders)
+        .where(F.col("slot").isin(-1, *slots) & F.col("hour").isin(hours))
+    )
+
+
+def _replace_days(rows: DataFrame, path: str, days: list[str]) -> None:
+    """Set the table's ``days`` to ``rows``, also those that have none left."""
+    rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    spark = rows.sparkSession
+    filled = {row["day"].isoformat() for row in rows.select("day").distinct().collect()}
+    for day in set(days) - filled:
+        if path_exists(spark, f"{path}/day={day}"):
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
+def _replace_hours(rows: DataFrame, path: str, days: list[str], hours: list[int], scratch: str) -> None:
+    """Set the table's rows of the given hours, all within ``days``, to ``rows``."""
+    spark = rows.sparkSession
+    rows = rows.withColumn("day", F.to_date(F.timestamp_millis("hour")))
+    if path_exists(spark, path):
+        table = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.unionByName(table.where(F.col("day").isin(days) & ~F.col("hour").isin(hours)))
+    _replace_days(stored(rows, scratch), path, days)
 
 
 def _add_batch(ticks: DataFrame, batch: int, out: str) -> None:
     spark = ticks.sparkSession
-    tagged = _tagged(ticks).hint("rebalance", "on_time", "hour")
-    tagged.write.mode("overwrite").partitionBy("on_time", "hour").parquet(f"{out}/trades/batch={batch}")
-    on_time = stored_trades(spark, out).where("on_time")
-    # At most one number for each hour that the batch has trades of.
-    hours = [r["hour"] for r in on_time.where(F.col("batch") == batch).select("hour").distinct().collect()]
-    if hours:
-        touched = on_time.where(F.col("hour").isin(hours)).select(*TICKS.fieldNames())
-        bars = bars_from_trades(trades(touched), "1min").withColumn("hour", bucket_start(F.col("t"), "1h"))
-        (
-            bars.hint("rebalance", "hour")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour")
-            .parquet(f"{out}/bars")
-        )
+    tagged = _tagged(ticks)
+    touched = tagged.select("hour", F.col("day").cast("string").alias("day")).distinct().collect()  # one row an hour
+    if not touched:
+        return
+    hours, days = [row["hour"] for row in touched], sorted({row["day"] for row in touched})
+    folders = ["on_time", "day", "slot", "batch"]
+    (
+        tagged.withColumns({"slot": F.lit(-1) if len(hours) > MANY_HOURS else _slot(F.col("hour")), "batch": F.lit(batch)})
+        .hint("rebalance", *folders)
+        .sortWithinPartitions(*folders, "hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*folders)
+        .parquet(f"{out}/trades")
+    )
+    recent = stored_trades(spark, out, days, hours)
+    on_time = recent.where("on_time").select(*TICKS.fieldNames())
+    bars = bars_from_trades(trades(on_time), "1min").withColumn("hour", bucket_start(F.col("t"), "1h"))
+    _replace_hours(bars, f"{out}/bars", days, hours, f"{out}/_rebuilt_bars")
+    # Late copies are few: once they are stored, Spark sends them to the on-time trades and not the other way.
+    late = stored(recent.where("not on_time").select(*TICKS.fieldNames()), f"{out}/_late_copies")
+    landed_too = on_time.join(late.select(*TRADE_KEY).distinct(), TRADE_KEY, "left_semi")
+    late = late_trades(late.join(landed_too, TRADE_KEY, "left_anti")).withColumn("hour", bucket_start(F.col("ms"), "1h"))
+    _replace_hours(late, f"{out}/late", days, hours, f"{out}/_rebuilt_late")
 
 
 def run_tick_stream(spark: SparkSession, ticks_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
@@ -72,8 +120,15 @@ def run_tick_stream(spark: SparkSession, ticks_path: str, out: str, max_files_pe
         .start()
     )
     query.awaitTermination()
-    stored = stored_trades(spark, out)
-    # Days of late copies are few; the hour lets the join read only those hours of on-time trades.
-    key = [*TRADE_KEY, "hour"]
-    late = stored.where("not on_time").join(stored.where("on_time").select(*key), key, "left_anti")
-    late_trades(late.select(*TICKS.fieldNames())).write.mode("overwrite").parquet(f"{out}/late")
+
+
+def live_bars(spark: SparkSession, out: str) -> DataFrame:
+    """The 1-minute bars that the stream keeps under ``out``."""
+    columns = "ticker string, timeframe string, t long, o double, h double, l double, c double, v long, vw double, n long"
+    return spark.read.schema(columns).parquet(f"{out}/bars")
+
+
+def live_late_trades(spark: SparkSession, out: str) -> DataFrame:
+    """Trades no copy of which landed in time, with their delay."""
+    columns = "seq long, ticker string, ms long, price double, size long, first_received_at timestamp, delay_ms long"
+    return spark.read.schema(columns).parquet(f"{out}/late")

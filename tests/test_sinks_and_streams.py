@@ -173,6 +173,18 @@ def test_tick_stream_reads_files_of_one_hour_in_any_order(spark, out_dir):
     _compare_tick_stream(spark, out_dir, [file("AAA") , file("BBB"), file("CCC"), file("DDD")], per_batch=1)
 
 
+def test_tick_batch_reads_only_its_hours(spark, out_dir):
+    """A month of trades, then one more: the second batch opens the folder of one day only."""
+    def tick(seq, ms):
+        return (seq, "AAA", ms, 10.0, 1, datetime.fromtimestamp(ms / 1000 + 1, tz=timezone.utc))
+
+    month = [tick(i, T0 + i * 3_600_000) for i in range(24 * 30)]
+    _compare_tick_stream(spark, out_dir, [month, [tick(9999, T0 + 5 * DAY + 60_000)]], per_batch=None)
+    read = ts.stored_trades(spark, f"{out_dir}/tick_stream", ["2024-01-06"], [T0 + 5 * DAY])
+    assert sorted(r.seq for r in read.collect()) == [120, 9999]
+    assert all("day=2024-01-06" in file for file in read.inputFiles())
+
+
 def _compare_tick_stream(spark, out_dir, parts, per_batch):
     """Land the parts in two runs with a stop in between; compare with the batch operators."""
     landing, out = f"{out_dir}/ticks", f"{out_dir}/tick_stream"
@@ -183,5 +195,6 @@ def _compare_tick_stream(spark, out_dir, parts, per_batch):
     everything = spark.createDataFrame(sum(parts, []), TICKS)
     want = bar_ops.bars_from_trades(bar_ops.trades(bar_ops.on_time_ticks(everything)), "1min")
     columns = ["ticker", "t", "o", "h", "l", "c", "v", "n"]
-    assert sorted(spark.read.parquet(f"{out}/bars").select(columns).collect()) == sorted(want.select(columns).collect())
-    assert sorted(spark.read.parquet(f"{out}/late").collect()) == sorted(bar_ops.late_trades(everything).collect())
+    assert sorted(ts.live_bars(spark, out).select(columns).collect()) == sorted(want.select(columns).collect())
+    late = bar_ops.late_trades(everything)
+    assert sorted(ts.live_late_trades(spark, out).select(late.columns).collect()) == sorted(late.collect())
