@@ -154,3 +154,14 @@ WINDOWS = _struct(
 )
 
 TABLES["stored_bars"] = StructType([f for f in STORED_BAR.fields if f.name != "day"])
+
+# A bar as a packet file holds it, with what the file's path tells.
+PACKET_BARS = StructType(
+    [
+        *_struct(
+            ("asset_class", StringType()), ("ticker", StringType()), ("timeframe", StringType()),
+            ("from_day", DateType()), ("to_day", DateType()),
+        ),
+        *[f for f in STORED_BAR.fields if f.name in BAR_VALUES],
+    ]
+)

@@ -1,4 +1,4 @@
-"""Bars as CSV and JSON files, one file per instrument and day (or per packet).
+"""Bars as CSV and JSON files, one file per instrument and day.
 
 Files are written with Spark's writers into partition folders; a colon in a
 ticker is escaped in the folder name by the writer and restored on read.
@@ -96,31 +96,6 @@ def write_json_arrays(bars: DataFrame, path: str, file_keys: Sequence[str], orde
     )
 
 
-def write_json_array_lines(bars: DataFrame, path: str, file_keys: Sequence[str], index: str, count: str) -> None:
-    """One JSON array file per ``file_keys``, written one bar per line in ``index`` order.
-
-    ``index`` numbers a file's bars 0..count-1 and ``count`` holds their number,
-    so the opening bracket, separators and closing bracket are decided per row:
-    no row ever holds a whole file, however many bars it has.
-    """
-    keys = list(file_keys)
-    obj = F.to_json(json_bar_struct())
-    line = F.concat(
-        F.when(F.col(index) == 0, F.lit("[")).otherwise(F.lit(",")),
-        obj,
-        F.when(F.col(index) == F.col(count) - 1, F.lit("]")).otherwise(F.lit("")),
-    )
-    (
-        bars.select(*keys, index, line.alias("value"))
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, index)
-        .drop(index)
-        .write.mode("overwrite")
-        .partitionBy(*keys)
-        .text(path)
-    )
-
-
 def read_json_arrays(spark: SparkSession, path: str, bar_schema: StructType, key_schema: Sequence[StructField]) -> DataFrame:
     """Read JSON array files back, one row per bar; omitted fields read as null."""
     schema = StructType(list(bar_schema.fields) + list(key_schema))

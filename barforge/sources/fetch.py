@@ -34,6 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barforge.functions.timeframes import Timeframe
 from barforge.operators.schedule import schedule_requests
 from barforge.schemas import BAR_RESPONSES
+from barforge.workspace import open_folder
 
 MAX_BARS = 50_000
 DEFAULT_BASE_URL = "https://api.vendor.invalid"
@@ -73,7 +74,7 @@ class Landing:
     """
 
     def __init__(self, path: str, windows: set[str]):
-        self.files, self.path = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+        self.files, self.path = open_folder(path)
         self.answered: dict[str, tuple[int, bool]] = {}
         for info in self.files.get_file_info(fs.FileSelector(self.path, allow_not_found=True)):
             window, _, rest = info.base_name.removesuffix(".parquet").partition("-")

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,6 +55,12 @@ def staging_dir(spark: SparkSession, base: str) -> str:
     return f"{base.rstrip('/')}/_staging/{uuid.uuid4().hex}"
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder and the folder's path in it, for tasks that read or write single files."""
+    path = re.sub("^file:/+", "/", path.rstrip("/"))
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

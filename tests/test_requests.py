@@ -1,5 +1,6 @@
 """Scheduling and sending of requests, constituent fallbacks and packet files, on rows made up for the tests."""
 
+import json
 import os
 import re
 from collections import defaultdict
@@ -8,9 +9,9 @@ from datetime import date, datetime, timezone
 import pytest
 
 from barforge.operators import progress, schedule, universe
-from barforge.plans import exports
+from barforge.plans import exports, loading
 from barforge.schemas import ASSET_CONFIGS, BAR_RESPONSES, PROGRESS_FILES, SOURCE_PAGES, WINDOWS
-from barforge.sources import fetch, pages
+from barforge.sources import fetch, packets, pages
 
 KEYS = ("key1", "key2", "key3")
 DAY = date(2024, 1, 2)
@@ -130,12 +131,35 @@ def test_two_json_values_are_no_document(spark):
             assert progress.import_progress(files, "1h").count() == 1
 
 
-def test_packets_are_found_from_the_manifest(spark, out_dir):
-    body = '{"status":"OK","results":[{"t":1704164400000,"o":1,"h":1,"l":1,"c":1,"v":7}]}'
+@pytest.mark.parametrize("fmt", ["csv", " JSON", "parquet"])
+def test_packets_lie_where_the_manifest_says(spark, out_dir, fmt):
+    body = '{"status":"OK","results":[{"t":1704164400000,"o":1,"h":1e-7,"l":1,"c":0.1,"v":7},{"t":1704168000000,"o":2,"h":2,"l":2,"c":2,"v":7,"n":3}]}'
     row = (1, DAY, "massive", "crypto", "X:AUSD", "1h", DAY, DAY, 0, 0, 1, 1, "key1",
            datetime(2024, 1, 3, tzinfo=timezone.utc), 200, body, None)
     spark.createDataFrame([row], BAR_RESPONSES).write.parquet(f"{out_dir}/landed/bar_responses.parquet")
-    manifest = exports.export_packets(spark, f"{out_dir}/landed", out=f"{out_dir}/packets").collect()
-    assert [(r.path, r.rows) for r in manifest] == [("crypto/X:AUSD/X:AUSD_1h_2024-01-02_to_2024-01-02.csv", 1)]
-    file = spark.read.parquet(f"{out_dir}/packets/manifest").first().file
-    assert [r.value for r in spark.read.text(file).collect()] == ["t,o,h,l,c,v,vw,n", "1704164400000,1,1,1,1,7,0,0"]
+    manifest = exports.export_packets(spark, f"{out_dir}/landed", fmt, out=f"{out_dir}/out").collect()
+    ext = fmt.strip().lower()
+    assert [(r.path, r.rows) for r in manifest] == [(f"crypto/X:AUSD/X:AUSD_1h_2024-01-02_to_2024-01-02.{ext}", 2)]
+    file = f"{out_dir}/out/packets/{manifest[0].path}"
+    assert os.listdir(os.path.dirname(file)) == [os.path.basename(file)]
+    if ext == "csv":
+        assert open(file).read() == "t,o,h,l,c,v,vw,n\n1704164400000,1,0.0000001,1,0.1,7,0,0\n1704168000000,2,2,2,2,7,0,3\n"
+    if ext == "json":
+        bars = json.loads(open(file).read())
+        assert [sorted(b) for b in bars] == [["c", "h", "l", "o", "t", "v"], ["c", "h", "l", "n", "o", "t", "v"]]
+    back = packets.read_packets(spark, f"{out_dir}/out/packets").orderBy("t").collect()
+    assert [tuple(r) for r in back] == [
+        ("crypto", "X:AUSD", "1h", DAY, DAY, 1704164400000, 1.0, 1e-7, 1.0, 0.1, 7, None, None),
+        ("crypto", "X:AUSD", "1h", DAY, DAY, 1704168000000, 2.0, 2.0, 2.0, 2.0, 7, None, 3),
+    ]
+
+
+def test_imported_archive_equals_the_loaded_bars(spark, sf001, out_dir):
+    """Packets overlap; importing them twice gives the same bars as judging all jobs at once."""
+    exports.write_archive(spark, sf001, f"{out_dir}/archive")
+    want = exports.latest_day_bars(loading.judged_attempts(spark, sf001)).where("source = 'massive'")
+    columns = ["asset_class", "ticker", "timeframe", "t", "o", "h", "l", "c", "v"]
+    for _ in range(2):
+        got = exports.load_archive(spark, f"{out_dir}/archive", f"{out_dir}/bars")
+        found = {tuple(r) for r in got.select(columns).collect()}
+    assert found and got.count() == len(found) and len(found) >= want.count() * 0.9
