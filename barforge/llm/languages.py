@@ -9,7 +9,6 @@ it is much farther from it than texts of its size in that language are.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,6 @@ SLACK, FEW = 0.4, 0.05
 ENOUGH = 20
 #: Texts are of one size if their numbers of distinct n-grams have the same binary length.
 SIZES = DIMENSIONS.bit_length() + 1
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that separate words: everything in ASCII but letters.
 _PLAIN = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint8)
 
@@ -57,7 +55,7 @@ class Centroids:
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine and whether the text is near enough to be accepted."""
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):  # fractions and circled digits are no letters
             return UNKNOWN, 0.0, False
         if not len(self.languages):
             return UNKNOWN, 0.0, True

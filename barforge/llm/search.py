@@ -50,7 +50,7 @@ class Best:
 
 def visit(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, rows: np.ndarray, best: Best) -> None:
     """Search a ball tree node for the queries in ``rows``, building it on the way."""
-    if len(vectors) <= LEAF:
+    if len(vectors) <= LEAF or not vectors.shape[1]:  # nothing tells empty vectors apart
         scores = queries[rows] @ vectors.T
         scores[own[rows][:, None] == ids[None, :]] = -np.inf
         best.add(rows, scores, ids)

@@ -158,15 +158,18 @@ def near_duplicates(docs: DataFrame, text: str, key: str, shingle: int = 5, max_
 
     ``component_id`` is the smallest key of the group, the document itself
     included. Texts without words have fingerprint 0 and are linked like any
-    other. Rows with a null key get the group of their text but never name one.
+    other. Rows with a null key link others and get the group of their text, but
+    never name one: it is null where no row of the group has a key.
     """
     prints = staged(docs.select(key, fingerprint(text, shingle).alias("fingerprint")), "simhash")
-    firsts = prints.groupBy("fingerprint").agg(F.min(key).cast("long").alias("node")).where("node is not null")
-    groups = connected_components(near_links(firsts, max_bits), "left", "right")
-    named = firsts.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(named, "fingerprint", "left").select(key, "fingerprint", "component_id")
+    # Fingerprints are linked as such, so that those only found on rows without a key connect others too.
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).cast("long").alias("first"))
+    links = near_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    groups = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    of_print = grouped.join(named, "component").select("fingerprint", "component_id")
+    return prints.join(of_print, "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,3 +226,22 @@ def test_empty_tables(spark, tmp_path):
         urls.judge_pages,
     ):
         assert query(spark, path).count() == 0
+
+
+def test_rows_without_an_id_link_near_copies(spark, monkeypatch):
+    """Fingerprints 0, 3 and 15 form a chain of which only the ends have an id."""
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle: F.col(text).cast("long"))
+    docs = spark.createDataFrame([(7, "0"), (None, "3"), (5, "15"), (None, "1000000"), (9, "4095")], "id long, text string")
+    groups = {(r["id"], r["fingerprint"]): r["component_id"] for r in simhash.near_duplicates(docs, "text", "id", max_bits=2).collect()}
+    assert groups == {(7, 0): 5, (None, 3): 5, (5, 15): 5, (None, 1000000): None, (9, 4095): 9}
+
+
+def test_numbers_are_no_letters():
+    model = languages.Centroids(np.array(["en"]), np.ones((1, languages.DIMENSIONS)), np.ones(languages.DIMENSIONS), np.zeros((1, languages.SIZES)))
+    assert [model.nearest(t)[0] for t in ("½ ² ①", "3 + 4", "_", None, "", "1 a")] == [languages.UNKNOWN] * 5 + ["en"]
+
+
+def test_search_among_many_empty_vectors(spark):
+    vectors = spark.createDataFrame([(i, []) for i in range(600)] + [(600, [1.0]), (650, [2.0])], "id long, v array<double>")
+    best = search.top_inner_products(vectors, "id", "v", "id = 0 or id = 650", 2).collect()
+    assert sorted((r["query_id"], r["rank"], r["id"], r["score"]) for r in best) == [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (650, 1, 600, 2.0)]
