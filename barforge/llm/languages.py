@@ -135,9 +135,12 @@ def fit(docs: DataFrame, text: str, language: str, limit: int = TEXTS_PER_LANGUA
     sample = sample_texts(docs, text, language, limit).select("label", "text").toPandas().sort_values(["label", "text"])
     if sample.empty:
         return Centroids(*[np.empty(0)] * 4)
-    found = np.array([counts(t) for t in sample["text"]], dtype=np.float32)
-    weights = np.log((1 + len(found)) / (1 + (found > 0).sum(axis=0))) + 0.1
-    unit = normal(found * weights)
+    unit = np.empty((len(sample), DIMENSIONS), dtype=np.float32)  # weighted in place: the driver holds it once
+    for i, value in enumerate(sample["text"]):
+        unit[i] = counts(value)
+    weights = np.log((1 + len(unit)) / (1 + np.count_nonzero(unit, axis=0))) + 0.1
+    unit *= weights
+    unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
     languages, vectors, least = [], [], []
     for name in sorted(set(sample["label"])):
         of_name = (sample["label"] == name).to_numpy()
