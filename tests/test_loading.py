@@ -28,6 +28,17 @@ def test_daily_load_rerun_changes_nothing(spark, sf01, out_dir):
             assert advanced[key] >= o.last_day
 
 
+def test_resumed_load_requests_only_what_is_open(spark, sf001, out_dir):
+    rows = loading.resume_broken_load(spark, sf001, out=out_dir).collect()
+    window = ["source", "asset_class", "ticker", "chunk"]
+    asked_again = {tuple(r) for r in spark.read.parquet(f"{out_dir}/requests").where("run = 2").select(window).collect()}
+    finished = {tuple(r[c] for c in window) for r in rows if r.run == 1}
+    assert finished and asked_again and not finished & asked_again
+    assert all(r.saved_run is None or r.saved_run >= r.run for r in rows)
+    saved = {(r.asset_class, r.ticker) for r in rows if r.saved_run}
+    assert saved == {(r.asset_class, r.ticker) for r in read_store(spark, f"{out_dir}/bars").select("asset_class", "ticker").distinct().collect()}
+
+
 def test_stream_progress_equals_batch_advance(spark, sf01):
     streamed = _rows(streams.stream_progress(spark, sf01))
     batch = _rows(loading.advance_progress(spark, sf01))
