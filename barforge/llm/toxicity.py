@@ -9,10 +9,14 @@ training those probabilities come from models that did not see the document
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain as chained
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,17 +93,32 @@ class Chain:
         return features[:, count:]
 
 
-def telling_words(labelled: DataFrame, categories: list[str], limit: int = WORDS) -> list[str]:
-    """For each category the words whose presence goes with it most surely, by a chi-squared test."""
+def word_counts(labelled: DataFrame, categories: list[str]) -> DataFrame:
+    """In how many texts each word occurs, ``n``, for each combination of categories and part of the texts.
+
+    A task holds the words of a few hundred texts at a time, however many its batches have.
+    """
 
-    @F.pandas_udf("array<string>")
-    def distinct(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(words(t)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500).to_pandas()
+                for marks, texts in rows.groupby(categories)["text"]:
+                    found = Counter(chained.from_iterable(map(words, texts)))
+                    same = [pa.array([int(mark)] * len(found), pa.int32()) for mark in marks]
+                    yield pa.record_batch([*same, pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names)
 
+    names = [*categories, "word", "n"]
+    columns = ", ".join([*[f"`{c}` int" for c in categories], "word string", "n long"])
+    return labelled.select(*categories, "text").mapInArrow(count, columns)
+
+
+def telling_words(labelled: DataFrame, categories: list[str], limit: int = WORDS) -> list[str]:
+    """For each category the words whose presence goes with it most surely, by a chi-squared test."""
     sums = [F.sum(c).cast("double").alias(c) for c in categories]
     totals = labelled.agg(F.count("*").alias("n"), *sums).first()
-    each = labelled.select(*categories, F.explode(distinct("text")).alias("word"))
-    found = each.groupBy("word").agg(F.count("*").alias("n"), *sums).where("n >= 5")
+    marked = [F.sum(F.col(c) * F.col("n")).cast("double").alias(c) for c in categories]
+    found = word_counts(labelled, categories).groupBy("word").agg(F.sum("n").alias("n"), *marked).where("n >= 5")
     best: set[str] = set()
     for c in categories:
         share = (totals[c] or 0.0) / max(totals["n"], 1)

@@ -245,3 +245,11 @@ def test_search_among_many_empty_vectors(spark):
     vectors = spark.createDataFrame([(i, []) for i in range(600)] + [(600, [1.0]), (650, [2.0])], "id long, v array<double>")
     best = search.top_inner_products(vectors, "id", "v", "id = 0 or id = 650", 2).collect()
     assert sorted((r["query_id"], r["rank"], r["id"], r["score"]) for r in best) == [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (650, 1, 600, 2.0)]
+
+
+def test_words_are_counted_by_parts_of_a_batch(spark):
+    """Texts made up for the test: a task hands on counts before it has seen its whole batch."""
+    texts = spark.range(1200).selectExpr("concat('every Every w', char(97 + id % 3)) text", "int(id % 2) bad").coalesce(1)
+    counts = [r for r in toxicity.word_counts(texts, ["bad"]).collect() if r["word"] == "every"]
+    assert max(r["n"] for r in counts) <= 500 and sum(r["n"] for r in counts) == 1200
+    assert sum(r["n"] for r in counts if r["bad"]) == 600
