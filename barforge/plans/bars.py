@@ -114,7 +114,7 @@ def rolled_minute_bars(spark: SparkSession, data_dir: str, timeframes: list[str]
     rolled = []
     if within_day:
         keys = [*ops.INSTRUMENT, "day"]
-        by_day = minute.withColumn("day", utc_date(F.col("t"))).repartition(*keys).dropDuplicates([*keys, "t"])
+        by_day = ops.gathered(minute.withColumn("day", utc_date(F.col("t"))), keys).dropDuplicates([*keys, "t"])
         rolled += [ops.rollup_bars(by_day, tf, keys=keys).select(*STORED_BAR_COLUMNS) for tf in within_day]
     others = [tf for tf in timeframes if tf not in within_day]
     if others:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.numbers import plain_decimal
 from barforge.functions.timebuckets import bucket_start
+from barforge.operators import bars as bar_ops
 from barforge.operators import jobs, progress, reports, universe
 from barforge.schemas import ASSET_CONFIGS, BAR_RESPONSES, PROGRESS_FILES, SOURCE_PAGES, TICKER_DETAILS
 from barforge.sources import pages, responses
@@ -262,3 +263,15 @@ def test_progress_of_another_timeframe_does_not_count(spark):
     progress = spark.createDataFrame(saved, "source string, asset_class string, ticker string, timeframe string, legacy boolean, last_day date")
     ranges = pending_ranges(targets, progress, date(2025, 1, 10), 2, "1h").collect()
     assert [(r["from_day"], r["to_day"]) for r in ranges] == [(date(2025, 1, 6), date(2025, 1, 9))]
+
+
+def test_tasks_that_roll_bars_up_stay_small(spark, monkeypatch):
+    """4,000 bars of 400 instrument-days at 100 a task: no task gets many more, none gets part of a day."""
+    monkeypatch.setattr("barforge.operators.bars.ROWS_PER_TASK", 100)
+    bars = spark.range(4000).selectExpr("'s' source", "'c' asset_class", "concat('T', id % 400) ticker", "id day")
+    bars = bar_ops.gathered(bars.withColumn("day", F.lit(1)), [*bar_ops.INSTRUMENT, "day"])
+    tasks = bars.groupBy(F.spark_partition_id().alias("task"), "ticker").count().collect()
+    sizes = {}
+    for row in tasks:
+        sizes[row["task"]] = sizes.get(row["task"], 0) + row["count"]
+    assert len(tasks) == 400 and len(sizes) > 30 and max(sizes.values()) < 400
