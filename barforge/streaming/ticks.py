@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from barforge.functions.timebuckets import bucket_start, utc_date
 from barforge.functions.timeframes import MS_PER_DAY
-from barforge.operators.bars import LATE_AFTER_MS, TRADE_KEY, bars_from_trades, late_trades, trades
+from barforge.operators.bars import BAR_COLUMNS, LATE_AFTER_MS, TRADE_KEY
+from barforge.operators.bars import bars_from_trades, dedupe_ticks, gathered, landed_late, on_time_ticks
 from barforge.schemas import TICKS
 from barforge.sources.tables import stream_parquet
 from barforge.workspace import path_exists, stored
@@ -69,13 +70,29 @@ def _replace_days(rows: DataFrame, path: str, days: list[str]) -> None:
 
 
 def _replace_hours(rows: DataFrame, path: str, days: list[str], hours: list[int], scratch: str) -> None:
-    """Set the table's rows of the given hours, all within ``days``, to ``rows``."""
+    """Set the table's rows of the given hours, all within ``days``, to ``rows``, which don't come from the table."""
     spark = rows.sparkSession
     rows = rows.withColumn("day", F.to_date(F.timestamp_millis("hour")))
     if path_exists(spark, path):
         table = spark.read.schema(rows.schema).parquet(path)
-        rows = rows.unionByName(table.where(F.col("day").isin(days) & ~F.col("hour").isin(hours)))
-    _replace_days(stored(rows, scratch), path, days)
+        rows = rows.unionByName(stored(table.where(F.col("day").isin(days) & ~F.col("hour").isin(hours)), scratch))
+    _replace_days(rows, path, days)
+
+
+def bars_and_late_trades(ticks: DataFrame) -> DataFrame:
+    """The 1-minute bars of priced ticks and, marked ``late``, the trades that don't count for them.
+
+    Ticks are shuffled once, by instrument and minute. All copies of a trade and
+    all trades of a bar then lie together, so neither is shuffled again.
+    """
+    minute = ["ticker", "minute"]
+    together = gathered(ticks.withColumn("minute", bucket_start(F.col("ms"), "1min")), minute)
+    first = dedupe_ticks(together, [*TRADE_KEY, "minute"])
+    on_time = on_time_ticks(first.withColumn("received_at", F.col("first_received_at")))
+    bars = bars_from_trades(on_time, "1min", keys=minute).drop("minute")
+    bars = bars.withColumns({"late": F.lit(False), "hour": bucket_start(F.col("t"), "1h")})
+    late = landed_late(first).withColumns({"late": F.lit(True), "hour": bucket_start(F.col("ms"), "1h")})
+    return bars.unionByName(late, allowMissingColumns=True)
 
 
 def _add_batch(ticks: DataFrame, batch: int, out: str) -> None:
@@ -95,15 +112,12 @@ def _add_batch(ticks: DataFrame, batch: int, out: str) -> None:
         .partitionBy(*folders)
         .parquet(f"{out}/trades")
     )
-    recent = stored_trades(spark, out, days, hours)
-    on_time = recent.where("on_time").select(*TICKS.fieldNames())
-    bars = bars_from_trades(trades(on_time), "1min").withColumn("hour", bucket_start(F.col("t"), "1h"))
-    _replace_hours(bars, f"{out}/bars", days, hours, f"{out}/_rebuilt_bars")
-    # Late copies are few: once they are stored, Spark sends them to the on-time trades and not the other way.
-    late = stored(recent.where("not on_time").select(*TICKS.fieldNames()), f"{out}/_late_copies")
-    landed_too = on_time.join(late.select(*TRADE_KEY).distinct(), TRADE_KEY, "left_semi")
-    late = late_trades(late.join(landed_too, TRADE_KEY, "left_anti")).withColumn("hour", bucket_start(F.col("ms"), "1h"))
-    _replace_hours(late, f"{out}/late", days, hours, f"{out}/_rebuilt_late")
+    recent = stored_trades(spark, out, days, hours).select(*TICKS.fieldNames())
+    rebuilt = stored(bars_and_late_trades(recent), f"{out}/_rebuilt")
+    bars = rebuilt.where("not late").select("ticker", "timeframe", *BAR_COLUMNS, "hour")
+    _replace_hours(bars, f"{out}/bars", days, hours, f"{out}/_kept_bars")
+    late = rebuilt.where("late").select(*TRADE_KEY, "first_received_at", "delay_ms", "hour")
+    _replace_hours(late, f"{out}/late", days, hours, f"{out}/_kept_late")
 
 
 def run_tick_stream(spark: SparkSession, ticks_path: str, out: str, max_files_per_trigger: int | None = None) -> None:

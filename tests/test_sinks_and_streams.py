@@ -185,6 +185,15 @@ def test_tick_batch_reads_only_its_hours(spark, out_dir):
     assert all("day=2024-01-06" in file for file in read.inputFiles())
 
 
+def test_bars_and_late_trades_share_one_shuffle(spark):
+    landed = datetime.fromtimestamp(T0 / 1000 + 300, tz=timezone.utc)
+    ticks = spark.createDataFrame([(i, "AAA", T0 + i * 60_000 - 3_600_000, 10.0, 1, landed) for i in range(60)], TICKS)
+    both = ts.bars_and_late_trades(ticks)
+    assert sorted(r.late for r in both.collect()) == [False] * 5 + [True] * 55
+    plan = both._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("ReusedExchange") == 1
+
+
 def _compare_tick_stream(spark, out_dir, parts, per_batch):
     """Land the parts in two runs with a stop in between; compare with the batch operators."""
     landing, out = f"{out_dir}/ticks", f"{out_dir}/tick_stream"
